@@ -47,34 +47,50 @@ def connected_components(edges: DataFrame, src: str = "src_author_id", dst: str
     )
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """author_id, rank: the stationary weighted PageRank.
 
     ``edges`` has src, dst, weight (no self loops); ``nodes`` has author_id.
     Mass of nodes without outgoing edges is spread evenly over all nodes.
+
+    With uniform teleport and uniform spreading of dangling mass, the
+    solution is proportional to the fixed point of
+    ``x = (1 - d) / N + d * P^T x`` (P the row-normalised edge weights), so
+    the rounds need no global sum; one normalisation at the end makes the
+    ranks sum to 1.  Each round is one join and one aggregation over the
+    current ranks, read once.  Every ``rounds_per_check`` rounds the ranks
+    are written with ``checkpoint()`` (cutting lineage) and one small action
+    returns the largest change.
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("author_id"), F.lit(True).alias("_out"))
-    ranks = nodes.join(has_out, "author_id", "left").select(
-        "author_id", F.coalesce("_out", F.lit(False)).alias("_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = norm.join(ranks.select(F.col("author_id").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("author_id")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("_c"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "author_id", "left").select(
-            "author_id",
-            "_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
-        ).checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.drop("_old")
+    ranks = nodes.select("author_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    teleport = (1.0 - damping) / n
+    done = 0
+    while done < max_rounds:
+        x = ranks
+        for _ in range(rounds_per_check):
+            sent = x.join(norm, x["author_id"] == norm["src"], "left").select(
+                F.explode(
+                    F.array(
+                        F.struct(F.col("author_id").alias("node"), F.lit(0.0).alias("c")),
+                        F.struct(F.col("dst").alias("node"),
+                                 (F.col("rank") * F.coalesce(F.col("p"), F.lit(0.0))).alias("c")),
+                    )
+                ).alias("m")
+            ).where(F.col("m.node").isNotNull())
+            x = sent.groupBy(F.col("m.node").alias("author_id")).agg(
+                (F.lit(teleport) + F.lit(damping) * F.sum("m.c")).alias("rank")
+            )
+        done += rounds_per_check
+        x = x.checkpoint()
+        delta = x.join(ranks.withColumnRenamed("rank", "_old"), "author_id").agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")))
+        ).first()[0]
+        ranks = x
         if delta is None or delta < tol:
             break
-    return ranks.select("author_id", "rank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("author_id", (F.col("rank") / F.lit(total)).alias("rank"))
