@@ -189,3 +189,16 @@ def country_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy(
         F.col("p.country_a").alias("country_a"), F.col("p.country_b").alias("country_b")
     ).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def overwrite_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Replace whatever fact ``path`` holds with ``fact`` (every old
+    partition goes), at most two files per hour, and read it back."""
+    return write_and_read_back(fact.select(*FACT_COLUMNS), path, FACT, files_per_partition=2)
+
+
+def exact_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrected hourly fact rows, not written anywhere."""
+    session(spark)
+    posts, authors, lexicon = exact_inputs(spark, tables_dir)
+    return exact_hourly_fact(posts, authors, lexicon)
