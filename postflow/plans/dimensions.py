@@ -14,8 +14,8 @@ from postflow.operators.dimensions import (
 )
 from postflow.plans.common import session, table
 from postflow.plans.warehouse import Warehouse
-from postflow.schemas import AUTHOR_DIM, POST_DIM
-from postflow.sources.catalog import append_into, overwrite_touched_partitions
+from postflow.schemas import AUTHOR_DIM, HOUR_KEY, POST_DIM
+from postflow.sources.catalog import append_into, overwrite_all_partitions, overwrite_touched_partitions
 
 AUTHORS = "author_dimension"
 POSTS = "post_dimension"
@@ -41,22 +41,40 @@ def load_posts_literal(wh: Warehouse, landing: DataFrame, name: str = POSTS) ->
     return rows
 
 
+def replace_dimension(wh: Warehouse, rows: DataFrame, name: str) -> None:
+    """Make table ``name`` hold exactly ``rows``.
+
+    Partitions present in ``rows`` are rewritten in place (dynamic
+    overwrite) and the others stay.  Only when a stored partition has no row
+    left (it held nothing but rows the exact rules drop, such as all-NULL
+    rows) is the table rewritten as a whole.
+    """
+    qualified = wh.table(name)
+    stored_hours = wh.read(name).select(*HOUR_KEY).distinct()
+    vanished = stored_hours.exceptAll(rows.select(*HOUR_KEY).distinct())
+    if vanished.isEmpty():
+        overwrite_touched_partitions(rows, qualified)
+    else:
+        overwrite_all_partitions(rows, qualified)
+
+
 def load_authors_exact(wh: Warehouse, landing: DataFrame, name: str = AUTHORS) -> DataFrame:
-    """Rebuild the author dimension's hours from landing; returns the table.
+    """Rebuild the author dimension from landing; returns the new table.
 
-    Only partitions present in the result are rewritten (dynamic
-    overwrite); other partitions stay as they are.
+    Hours with landing rows are rebuilt; stored hours without landing rows
+    are kept, reduced to one row per (author, hour).
     """
-    qualified = wh.ensure_table(name, AUTHOR_DIM)
+    wh.ensure_table(name, AUTHOR_DIM)
     rows = exact_author_dimension(landing, wh.read(name)).checkpoint()
-    overwrite_touched_partitions(rows, qualified)
+    replace_dimension(wh, rows, name)
     return rows
 
 
 def load_posts_exact(wh: Warehouse, landing: DataFrame, name: str = POSTS) -> DataFrame:
-    qualified = wh.ensure_table(name, POST_DIM)
+    """Rebuild the post dimension from landing; returns the new table."""
+    wh.ensure_table(name, POST_DIM)
     rows = exact_post_dimension(landing, wh.read(name)).checkpoint()
-    overwrite_touched_partitions(rows, qualified)
+    replace_dimension(wh, rows, name)
     return rows
 
 

@@ -69,3 +69,15 @@ def overwrite_touched_partitions(df: DataFrame, name: str) -> None:
         df.select(*columns).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def overwrite_all_partitions(df: DataFrame, name: str) -> None:
+    """Replace the whole table with ``df``."""
+    spark = df.sparkSession
+    columns = spark.table(name).columns
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
