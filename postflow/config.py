@@ -18,6 +18,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if spark.sparkContext.master.startswith("local"):
+        # One machine lists hour folders faster itself than through a Spark
+        # job; clusters keep Spark's parallel listing for many partitions.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 

@@ -61,8 +61,9 @@ def author_versions(landing: DataFrame) -> DataFrame:
     """Slowly changing history of (author_username, verified) per author.
 
     A version starts at an author's first row and wherever the pair differs
-    from the previous row (by created_at, tweet_id, like_count; NULL
-    verified is its own value).  To keep a prolific author from landing in
+    from the previous row (by created_at, tweet_id, like_count, NULL lowest;
+    rows tied on all three are ordered by the pair itself, so the order is
+    total; NULL verified is its own value).  To keep a prolific author from landing in
     one task, rows are compared within (author, day) windows; the first row
     of a day is compared with the last row of the author's previous active
     day, taken from small per-day summaries.
@@ -75,7 +76,7 @@ def author_versions(landing: DataFrame) -> DataFrame:
         F.struct("created_at", "tweet_id", "like_count").alias("_k"),
         F.struct("author_username", "verified").alias("_v"),
     )
-    in_day = Window.partitionBy("author_id", "_d").orderBy("_k")
+    in_day = Window.partitionBy("author_id", "_d").orderBy("_k", "_v")
     rows = rows.withColumn("_prev", F.lag("_v").over(in_day))
     days = rows.groupBy("author_id", "_d").agg(F.max(F.struct("_k", "_v")).alias("_last"))
     by_day = Window.partitionBy("author_id").orderBy("_d")
@@ -83,7 +84,7 @@ def author_versions(landing: DataFrame) -> DataFrame:
     rows = rows.join(days, ["author_id", "_d"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
     starts = rows.where(prev.isNull() | ~prev.eqNullSafe(F.col("_v")))
-    per_author = Window.partitionBy("author_id").orderBy("_k")
+    per_author = Window.partitionBy("author_id").orderBy("_k", "_v")
     return starts.select(
         "author_id",
         F.row_number().over(per_author).cast("int").alias("version"),
