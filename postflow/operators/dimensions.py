@@ -107,12 +107,14 @@ def exact_author_dimension(landing: DataFrame, existing: DataFrame) -> DataFrame
     return rebuilt.unionByName(kept.select(*AUTHOR_DIM_COLUMNS))
 
 
-def exact_post_dimension(landing: DataFrame, existing: DataFrame) -> DataFrame:
+def exact_post_dimension(landing: DataFrame, existing: DataFrame, landing_hours: DataFrame | None = None) -> DataFrame:
     """The corrected post dimension after a load: one row per tweet_id.
 
     Posts with a valid landing row take their best landing version; stored
     rows of hours without valid landing rows are kept and reduced the same
     way; NULL ids are dropped.  Should an id appear in both, landing wins.
+    ``landing_hours`` (the hours with valid landing rows) defaults to the
+    hours of ``landing``; pass it when ``landing`` is a subset.
     """
     fresh = landing.where(F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull()).select(
         "tweet_id", "author_id", "text", "created_at", "like_count", "reply_count", "quote_count",
@@ -120,7 +122,7 @@ def exact_post_dimension(landing: DataFrame, existing: DataFrame) -> DataFrame:
     )
     kept = (
         existing.where(F.col("tweet_id").isNotNull())
-        .join(landing_post_hours(landing), HOUR_KEY, "left_anti")
+        .join(landing_post_hours(landing) if landing_hours is None else landing_hours, HOUR_KEY, "left_anti")
         .select(*POST_DIM_COLUMNS, F.lit(0).alias("_from_landing"))
     )
     both = fresh.unionByName(kept)

@@ -19,7 +19,7 @@ from postflow.operators.authors import (
     latest_author_snapshot,
     post_version_changes as post_version_changes_op,
 )
-from postflow.operators.dimensions import exact_author_dimension, exact_post_dimension
+from postflow.operators.dimensions import exact_author_dimension, exact_post_dimension, landing_post_hours
 from postflow.operators.facts import exact_hourly_fact
 from postflow.operators.hashtags import hashtag_posts, post_hashtags, top_per_group, trailing_hours
 from postflow.operators.posts import author_hour_states, latest_post_versions
@@ -166,12 +166,15 @@ def filter_lookback(spark: SparkSession, tables_dir: str, now: dt.datetime = DEF
 
     The hour-key predicate only names partition columns, so on a
     hour-partitioned landing folder Spark skips every partition outside the
-    window; on a single file it still prunes row groups by statistics.
+    window (keeping the default partition, whose rows have no hour key but
+    may have a time); on a single file it still prunes row groups by
+    statistics.
     """
     session(spark)
     start, end = lookback_window(now)
     landing = table(spark, tables_dir, "landing_posts")
-    return landing.where(hour_range_filter(start, end)).where(
+    unhoured = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
+    return landing.where(hour_range_filter(start, end) | unhoured).where(
         (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
     )
 
@@ -179,15 +182,30 @@ def filter_lookback(spark: SparkSession, tables_dir: str, now: dt.datetime = DEF
 def lookback_hourly_fact(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The corrected hourly fact for the hours of the look-back window.
 
-    Every input is cut to the window's hours before any work, since an
-    hour's measures only depend on that hour's posts and author states.
+    Author states of an hour only need that hour's landing and stored rows,
+    so those reads are cut to the window's hour partitions.  A post's best
+    version may lie outside the window, so posts are restricted by id
+    instead: every version of the ids that have a landing row or a stored
+    row inside the window.  The ids are few next to landing, so Spark can
+    filter the full scan with a broadcast semi join.
     """
     session(spark)
     start, end = lookback_window(now)
     window = hour_range_filter(start, end)
-    landing = table(spark, tables_dir, "landing_posts").where(window)
-    posts = exact_post_dimension(landing, table(spark, tables_dir, "post_dimension").where(window))
-    authors = exact_author_dimension(landing, table(spark, tables_dir, "author_dimension").where(window))
+    in_time = (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
+    landing = table(spark, tables_dir, "landing_posts")
+    stored_posts = table(spark, tables_dir, "post_dimension")
+    ids = (
+        landing.where(in_time & F.col("tweet_id").isNotNull()).select("tweet_id")
+        .union(stored_posts.where(window & F.col("tweet_id").isNotNull()).select("tweet_id"))
+        .distinct()
+    )
+    posts = exact_post_dimension(
+        landing.join(ids, "tweet_id", "left_semi"),
+        stored_posts.join(ids, "tweet_id", "left_semi"),
+        landing_post_hours(landing),
+    ).where(window)
+    authors = exact_author_dimension(landing.where(window), table(spark, tables_dir, "author_dimension").where(window))
     fact = exact_hourly_fact(posts, authors, table(spark, tables_dir, "country_lexicon"))
     return fact.where(window).select(*FACT_COLUMNS)
 
