@@ -193,3 +193,52 @@ def incomplete_authors(author_dim: DataFrame, landing: DataFrame) -> DataFrame:
     return stored.join(repair, "author_id", "left").select(
         "author_id", "incomplete_rows", "complete_rows", "repair_username"
     )
+
+
+def upsert_by_key(stored: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
+    """Insert new keys and replace existing ones with the incoming row."""
+    if stored is None:
+        return incoming
+    return incoming.unionByName(stored.join(incoming.select(key), key, "left_anti"))
+
+
+def merge_history(history: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge versions computed from newer rows into an existing history.
+
+    ``newer`` holds :func:`author_versions` of rows later than everything in
+    ``history``.  Per author, a first new version equal to the open stored
+    version continues it; otherwise the open version is closed at the new
+    version's start.  New versions are numbered after the stored ones.  Only
+    each author's last stored version is joined, so the stored history is
+    not regrouped.
+    """
+    last = history.groupBy("author_id").agg(
+        F.max(F.struct("version", "author_username", "verified")).alias("_last")
+    )
+    new = newer.join(last, "author_id", "left")
+    continues_open = (
+        (F.col("version") == 1)
+        & F.col("_last").isNotNull()
+        & F.struct("author_username", "verified").eqNullSafe(F.struct("_last.author_username", "_last.verified"))
+    )
+    new = new.withColumn(
+        "_continues", F.max(continues_open.cast("int")).over(Window.partitionBy("author_id")) == 1
+    )
+    # Where the open stored version now ends: the end of the version that
+    # continues it, or the start of the first new version.
+    closing = new.where(F.col("version") == 1).select(
+        "author_id", F.when(F.col("_continues"), F.col("valid_to")).otherwise(F.col("valid_from")).alias("_to")
+    )
+    offset = F.coalesce(F.col("_last.version"), F.lit(0)) - F.col("_continues").cast("int")
+    appended = new.where(~((F.col("version") == 1) & F.col("_continues"))).select(
+        "author_id",
+        (F.col("version") + offset).cast("int").alias("version"),
+        "author_username",
+        "verified",
+        "valid_from",
+        "valid_to",
+    )
+    open_rows = history.where(F.col("valid_to").isNull()).join(closing, "author_id", "left").select(
+        "author_id", "version", "author_username", "verified", "valid_from", F.col("_to").alias("valid_to")
+    )
+    return history.where(F.col("valid_to").isNotNull()).unionByName(open_rows).unionByName(appended)

@@ -18,7 +18,9 @@ from postflow.operators.authors import (
     landing_quality,
     latest_author_snapshot,
     post_version_changes as post_version_changes_op,
+    upsert_by_key,
 )
+from postflow.config import new_run_dir
 from postflow.operators.dimensions import exact_author_dimension, exact_post_dimension, landing_post_hours
 from postflow.operators.facts import exact_hourly_fact
 from postflow.operators.hashtags import hashtag_posts, post_hashtags, top_per_group, trailing_hours
@@ -131,14 +133,29 @@ def top_authors_by_engagement(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def author_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_latest_snapshot(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every author's current state, upserted into a table keyed by author
+    (new authors inserted, known ones replaced)."""
     session(spark)
-    return latest_author_snapshot(table(spark, tables_dir, "landing_posts"))
-
-
-def author_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snapshot = latest_author_snapshot(table(spark, tables_dir, "landing_posts")).checkpoint()
+    path = table_path or new_run_dir(spark, "author-snapshot")
+    try:
+        stored = spark.read.parquet(path)
+    except Exception:
+        stored = None
+    upsert_by_key(stored, snapshot, "author_id").checkpoint().write.mode("overwrite").parquet(path)
+    return snapshot
+
+
+def author_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Username and verified history of every author, written to a history
+    table.  Later runs over newer rows use
+    :func:`postflow.operators.authors.merge_history` to close open versions
+    and append new ones."""
     session(spark)
-    return author_versions(table(spark, tables_dir, "landing_posts"))
+    history = author_versions(table(spark, tables_dir, "landing_posts")).checkpoint()
+    history.write.mode("overwrite").parquet(table_path or new_run_dir(spark, "author-history"))
+    return history
 
 
 def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

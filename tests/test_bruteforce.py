@@ -112,3 +112,14 @@ def test_approximate_queries_within_bounds(spark, tables_dir):
             below = sum(1 for x in ls if x < v)
             at_most = sum(1 for x in ls if x <= v)
             assert below <= math.ceil((qq + 0.01) * len(ls)) and at_most >= math.floor((qq - 0.01) * len(ls))
+
+
+def test_history_merge_of_two_halves_equals_full_history(spark, tables_dir):
+    from postflow.operators.authors import author_versions, merge_history
+
+    rows = spark.read.parquet(f"{tables_dir}/landing_posts.parquet")
+    cut = F.lit("2026-03-16 00:00:00").cast("timestamp")
+    older = author_versions(rows.where(F.col("created_at") < cut))
+    newer = author_versions(rows.where(F.col("created_at") >= cut))
+    merged = merge_history(older, newer)
+    assert spark_rows(merged) == bf.author_history(tables_dir)
