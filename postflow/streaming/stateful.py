@@ -62,32 +62,43 @@ def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, **kw) -> Stre
     return _for_each_batch(lines, merge, checkpoint, **kw)
 
 
-def hourly_line_counts(lines: DataFrame, parts_root: str, checkpoint: str, **kw) -> StreamingQuery:
+def hourly_line_counts(lines: DataFrame, parts_root: str, checkpoint: str, updates_root: str | None = None,
+                       **kw) -> StreamingQuery:
     """Per event hour: lines (repeats included) and distinct post ids.
 
     Each batch stores per (hour, tweet_id) line counts; the totals are an
     aggregate over all stored parts (:func:`hourly_counts_table`), so late
-    lines simply update their old hour.
+    lines simply update their old hour.  With ``updates_root``, each batch
+    also writes the new totals of the hours it touched.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = parse_lines(batch, keep=[])
         for c in HOUR_KEY:
             parsed = parsed.where(F.col(c).isNotNull())
-        parsed.groupBy(*HOUR_KEY, "tweet_id").agg(F.count(F.lit(1)).alias("lines")).write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(parts_root, batch_id))
+        part = parsed.groupBy(*HOUR_KEY, "tweet_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+        part.write.mode("overwrite").parquet(_batch_dir(parts_root, batch_id))
+        if updates_root is not None:
+            upto = spark.read.parquet(parts_root).where(F.col("batch") <= batch_id).drop("batch")
+            touched = part.select(*HOUR_KEY).distinct()
+            totals = _totals(upto.join(touched, HOUR_KEY, "left_semi"))
+            totals.write.mode("overwrite").parquet(_batch_dir(updates_root, batch_id))
 
     return _for_each_batch(lines, merge, checkpoint, **kw)
 
 
-def hourly_counts_table(spark: SparkSession, parts_root: str) -> DataFrame:
-    parts = spark.read.parquet(parts_root).drop("batch")
+def _totals(parts: DataFrame) -> DataFrame:
     per_post = parts.groupBy(*HOUR_KEY, "tweet_id").agg(F.sum("lines").alias("lines"))
     return per_post.groupBy(*HOUR_KEY).agg(
         F.sum("lines").cast("bigint").alias("lines"), F.count("tweet_id").alias("posts")
     )
 
 
+def hourly_counts_table(spark: SparkSession, parts_root: str) -> DataFrame:
+    """Current totals per hour over every stored batch."""
+    return _totals(spark.read.parquet(parts_root).drop("batch"))
+
+
 def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(line_id, tweet_id, hour key, country) per distinct country a line's
     text names as a whole word.  Stateless."""
