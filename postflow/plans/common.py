@@ -19,7 +19,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def write_and_read_back(df: DataFrame, path: str, schema: StructType, files_per_partition: int = 2) -> DataFrame:
+def write_and_read_back(df: DataFrame, path: str, schema: StructType, files_per_partition: int | None = 1) -> DataFrame:
     """Overwrite ``path`` with ``df`` partitioned by the hour key and return
     the folder read back with the declared schema, in ``schema``'s order.
     """

@@ -193,8 +193,9 @@ def country_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overwrite_fact(fact: DataFrame, path: str) -> DataFrame:
     """Replace whatever fact ``path`` holds with ``fact`` (every old
-    partition goes), at most two files per hour, and read it back."""
-    return write_and_read_back(fact.select(*FACT_COLUMNS), path, FACT, files_per_partition=2)
+    partition goes), one file per hour (the fact has one row per hour and
+    country), and read it back."""
+    return write_and_read_back(fact.select(*FACT_COLUMNS), path, FACT, files_per_partition=1)
 
 
 def exact_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

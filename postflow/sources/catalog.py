@@ -49,24 +49,29 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def append_into(df: DataFrame, name: str) -> None:
-    """Append rows; partition values come from the data (dynamic partitions).
+def _for_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` in the table's column order (``insertInto`` matches columns by
+    position), rebalanced by the partition columns so each writer task
+    covers few partitions and files stay few and evenly sized."""
+    spark = df.sparkSession
+    columns = spark.table(name).columns
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    out = df.select(*columns)
+    return out.hint("rebalance", *parts) if parts else out
 
-    ``insertInto`` matches columns by position, so the frame is first put in
-    the table's column order.
-    """
-    columns = df.sparkSession.table(name).columns
-    df.select(*columns).write.insertInto(name)
+
+def append_into(df: DataFrame, name: str) -> None:
+    """Append rows; partition values come from the data (dynamic partitions)."""
+    _for_table(df, name).write.insertInto(name)
 
 
 def overwrite_touched_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     spark = df.sparkSession
-    columns = spark.table(name).columns
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        _for_table(df, name).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -74,10 +79,9 @@ def overwrite_touched_partitions(df: DataFrame, name: str) -> None:
 def overwrite_all_partitions(df: DataFrame, name: str) -> None:
     """Replace the whole table with ``df``."""
     spark = df.sparkSession
-    columns = spark.table(name).columns
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        _for_table(df, name).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

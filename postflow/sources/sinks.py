@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from postflow.schemas import HOUR_KEY
 
 
-def size_output(df: DataFrame, partition_by: list[str] = HOUR_KEY, files_per_partition: int = 2) -> DataFrame:
-    """Bound the number of files per output partition.
-
-    Rows are spread by the partition columns plus a small salt, so each
-    output partition gets at most ``files_per_partition`` files while a busy
-    hour is still written by that many tasks instead of one.
+def size_output(df: DataFrame, partition_by: list[str] = HOUR_KEY, files_per_partition: int | None = None) -> DataFrame:
+    """Spread rows over writer tasks by the output partition columns.
+
+    With ``files_per_partition`` each output partition gets at most that
+    many files: rows go by the partition columns plus a salt of that many
+    values (use it for small aggregates such as facts).  Without it, the
+    ``rebalance`` hint lets adaptive execution size the writer tasks from
+    the data: small hours share a task and a busy hour is split over
+    several, so no task writes a third of the data.
     """
+    if files_per_partition is None:
+        return df.hint("rebalance", *partition_by)
+    if files_per_partition == 1:
+        return df.repartition(*[F.col(c) for c in partition_by])
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
     return df.repartition(*[F.col(c) for c in partition_by], salt)
 
@@ -24,7 +31,7 @@ def write_partitioned(
     path: str,
     mode: str = "overwrite",
     partition_by: list[str] = HOUR_KEY,
-    files_per_partition: int = 2,
+    files_per_partition: int | None = None,
 ) -> None:
     """Write Parquet partitioned by the hour key (one copy of the key per row)."""
     (
