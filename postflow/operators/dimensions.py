@@ -27,7 +27,7 @@ def post_candidates(landing: DataFrame) -> DataFrame:
     return landing.select(*POST_DIM_COLUMNS).distinct()
 
 
-def incomplete_row(df: DataFrame | None = None):
+def incomplete_row() -> F.Column:
     """A stored author row lacking its username or a follower figure."""
     return (
         F.col("author_username").isNull()

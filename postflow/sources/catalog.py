@@ -49,6 +49,12 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for later SQL, replacing any earlier view of that name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def _for_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` in the table's column order (``insertInto`` matches columns by
     position), rebalanced by the partition columns so each writer task

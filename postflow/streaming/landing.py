@@ -52,12 +52,32 @@ def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", part
     return writer.start(path)
 
 
-def land_lines(lines: DataFrame, landing_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+#: Most files one micro-batch writes into one hour folder.
+FILES_PER_HOUR = 1
+
+
+def spread_by_hour(rows: DataFrame, files_per_hour: int = FILES_PER_HOUR) -> DataFrame:
+    """Spread a micro-batch over writer tasks by hour key plus a salt.
+
+    Each hour of the batch gets one writer task (one file) by default; with
+    ``files_per_hour`` above one, a salt lets that many tasks share a busy
+    hour, for deployments whose micro-batches carry a lot of the current
+    hour.  Late lines of old hours go to other tasks.  Adaptive execution
+    does not run inside streaming queries, so the spread is explicit.
+    """
+    keys = [F.col(c) for c in HOUR_KEY]
+    if files_per_hour > 1:
+        keys.append(F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_hour)))
+    return rows.repartition(*keys)
+
+
+def land_lines(lines: DataFrame, landing_path: str, checkpoint: str, files_per_hour: int = FILES_PER_HOUR,
+               **trigger) -> StreamingQuery:
     """Parse lines, add the hour key and append to ``landing_path``.
 
     Rows with a NULL hour key go to the default partition.
     """
-    parsed = landing_rows(parse_lines(lines, keep=[]))
+    parsed = spread_by_hour(landing_rows(parse_lines(lines, keep=[])), files_per_hour)
     return _start(parsed, landing_path, checkpoint, **trigger)
 
 
@@ -75,7 +95,7 @@ def split_lines(lines: DataFrame, landing_path: str, quarantine_path: str, check
     classified = classify_lines(lines)
     valid = landing_rows(classified.where(F.col("status") == "valid"))
     bad = classified.where(F.col("status") != "valid").select("line_id", "status", "value")
-    q1 = _start(valid, landing_path, f"{checkpoint_dir}/landing", **trigger)
+    q1 = _start(spread_by_hour(valid), landing_path, f"{checkpoint_dir}/landing", **trigger)
     q2 = _start(bad, quarantine_path, f"{checkpoint_dir}/quarantine", partition_by=None, **trigger)
     return q1, q2
 
