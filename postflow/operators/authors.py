@@ -72,17 +72,17 @@ def author_versions(landing: DataFrame) -> DataFrame:
         F.col("author_id").isNotNull() & F.col("created_at").isNotNull() & F.col("author_username").isNotNull()
     ).select(
         "author_id",
-        F.to_date("created_at").alias("_d"),
+        F.date_trunc("hour", "created_at").alias("_d"),
         F.struct("created_at", "tweet_id", "like_count").alias("_k"),
         F.struct("author_username", "verified").alias("_v"),
     )
-    in_day = Window.partitionBy("author_id", "_d").orderBy("_k", "_v")
-    rows = rows.withColumn("_prev", F.lag("_v").over(in_day))
-    days = rows.groupBy("author_id", "_d").agg(F.max(F.struct("_k", "_v")).alias("_last"))
-    by_day = Window.partitionBy("author_id").orderBy("_d")
-    days = days.select("author_id", "_d", F.lag("_last._v").over(by_day).alias("_prev_day"))
-    rows = rows.join(days, ["author_id", "_d"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    in_bucket = Window.partitionBy("author_id", "_d").orderBy("_k", "_v")
+    rows = rows.withColumn("_prev", F.lag("_v").over(in_bucket))
+    buckets = rows.groupBy("author_id", "_d").agg(F.max(F.struct("_k", "_v")).alias("_last"))
+    by_bucket = Window.partitionBy("author_id").orderBy("_d")
+    buckets = buckets.select("author_id", "_d", F.lag("_last._v").over(by_bucket).alias("_prev_bucket"))
+    rows = rows.join(buckets, ["author_id", "_d"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket"))
     starts = rows.where(prev.isNull() | ~prev.eqNullSafe(F.col("_v")))
     per_author = Window.partitionBy("author_id").orderBy("_k", "_v")
     return starts.select(
