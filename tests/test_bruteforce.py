@@ -123,3 +123,13 @@ def test_history_merge_of_two_halves_equals_full_history(spark, tables_dir):
     newer = author_versions(rows.where(F.col("created_at") >= cut))
     merged = merge_history(older, newer)
     assert spark_rows(merged) == bf.author_history(tables_dir)
+
+
+def test_join_matcher_equals_regex_matcher(spark, tables_dir):
+    from postflow.operators.mentions import exact_countries
+
+    posts = spark.read.parquet(f"{tables_dir}/landing_posts.parquet").where("tweet_id is not null").dropDuplicates(["tweet_id"])
+    lex = spark.read.parquet(f"{tables_dir}/country_lexicon.parquet")
+    by_regex = exact_countries(posts.select("tweet_id", "text"), lex)
+    by_join = exact_countries(posts.select("tweet_id", "text"), lex, inline_limit=3)
+    assert spark_rows(by_join) == spark_rows(by_regex)
