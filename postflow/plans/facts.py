@@ -203,3 +203,13 @@ def exact_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     session(spark)
     posts, authors, lexicon = exact_inputs(spark, tables_dir)
     return exact_hourly_fact(posts, authors, lexicon)
+
+
+def hourly_fact_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What switching from the literal to the exact fact changes, per hour
+    and measure."""
+    from postflow.operators.facts import compare_facts
+
+    session(spark)
+    literal = hourly_metrics(spark, tables_dir)
+    return compare_facts(literal, exact_fact_rows(spark, tables_dir))
