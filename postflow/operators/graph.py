@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, src: str = "src_author_id", dst: str
     )
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
              max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """author_id, rank: the stationary weighted PageRank.
 
@@ -62,8 +62,15 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     current ranks, read once.  Every ``rounds_per_check`` rounds the ranks
     are written with ``checkpoint()`` (cutting lineage) and one small action
     returns the largest change.
+
+    Iteration stops once every rank is within ``rel_tol`` (relative) of the
+    fixed point: after a round whose largest change is ``delta`` the error is
+    at most ``delta * d / (1 - d)``, and every rank is at least
+    ``(1 - d) / N``, so ``delta`` below ``rel_tol * (1 - d)^2 / (d * N)``
+    suffices.
     """
     n = nodes.count()
+    tol = rel_tol * (1.0 - damping) ** 2 / (damping * max(n, 1))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint()
     ranks = nodes.select("author_id", F.lit(1.0 / n).alias("rank")).checkpoint()
