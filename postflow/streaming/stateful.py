@@ -43,23 +43,39 @@ def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, **kw) -> StreamingQuery:
+def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the first delivery (smallest line_id) of every distinct value.
 
-    Within a batch, copies collapse to the smallest line_id; values already
-    emitted by earlier batches are dropped with an anti join on the value.
+    A streaming aggregation keeps, per value, the smallest (line_id,
+    received_at) and the largest line_id in Spark's state store (JVM side,
+    checkpointed), and in update mode hands each batch only the values it
+    touched.  Lines are read in line_id order, so a value is new in batch N
+    exactly when its smallest line_id is above every line_id of earlier
+    batches; that bound is the batch's largest line_id, stored per batch.
+    The result does not depend on how lines are split into batches.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("value").agg(F.min(F.struct("line_id", "received_at")).alias("_f")).select(
-            "_f.line_id", "_f.received_at", "value"
+    seen = lines.groupBy("value").agg(
+        F.min(F.struct("line_id", "received_at")).alias("_first"), F.max("line_id").alias("_last")
+    )
+    bounds_root = f"{out_root}_bounds"
+
+    def emit(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        earlier = _earlier(spark, bounds_root, batch_id)
+        bound = None if earlier is None else earlier.agg(F.max("last_line_id")).first()[0]
+        updated = updated.checkpoint()
+        fresh = updated if bound is None else updated.where(F.col("_first.line_id") > F.lit(bound))
+        fresh.select("_first.line_id", "_first.received_at", "value").write.mode("overwrite").parquet(
+            _batch_dir(out_root, batch_id)
+        )
+        updated.agg(F.max("_last").alias("last_line_id")).write.mode("overwrite").parquet(
+            _batch_dir(bounds_root, batch_id)
         )
-        seen = _earlier(spark, out_root, batch_id)
-        if seen is not None:
-            first = first.join(seen.select("value"), "value", "left_anti")
-        first.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
 
-    return _for_each_batch(lines, merge, checkpoint, **kw)
+    writer = seen.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def hourly_line_counts(lines: DataFrame, parts_root: str, checkpoint: str, updates_root: str | None = None,
