@@ -106,7 +106,7 @@ _RUNS = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
 _WORD_RUN = r"^[\p{L}\p{N}_]"
 
 
-def whole_word_matches_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
+def whole_word_matches_by_join(posts: DataFrame, names: DataFrame, key: str = "tweet_id") -> DataFrame:
     """Whole-word matching of a lexicon too large to inline.
 
     Texts are cut into runs of word and non-word characters.  A name that
@@ -115,14 +115,15 @@ def whole_word_matches_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
     so candidates are built from each word run and the next runs (as many as
     the longest name has) and joined with the names.  Overlaps are resolved
     per post as a regex scan would: leftmost match first, longest at a
-    position, later matches only after its end.  Returns tweet_id and the
-    sorted distinct ``countries`` of posts with a match.
+    position, later matches only after its end.  ``key`` identifies a text
+    (one text per key).  Returns ``key`` and the sorted distinct
+    ``countries`` of texts with a match.
     """
     max_runs = names.agg(F.max(F.size(F.regexp_extract_all("name", F.lit(_RUNS), F.lit(0))))).first()[0] or 1
     runs = posts.where(F.col("text").isNotNull()).select(
-        "tweet_id", F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(_RUNS), F.lit(0))).alias("pos", "run")
+        key, F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(_RUNS), F.lit(0))).alias("pos", "run")
     )
-    order = Window.partitionBy("tweet_id").orderBy("pos")
+    order = Window.partitionBy(key).orderBy("pos")
     runs = runs.select("*", *[F.lead("run", k).over(order).alias(f"_n{k}") for k in range(1, max_runs)])
     nxt = [F.col(f"_n{k}") for k in range(1, max_runs)]
     candidates = []
@@ -133,9 +134,9 @@ def whole_word_matches_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
                    F.struct(F.concat(*parts).alias("name"), F.col("pos").alias("start"),
                             (F.col("pos") + width - 1).alias("end")))
         )
-    spans = runs.select("tweet_id", F.explode(F.array(*candidates)).alias("c")).where(F.col("c").isNotNull())
-    spans = spans.select("tweet_id", "c.*").join(names, "name", "left_semi")
-    ordered = spans.groupBy("tweet_id").agg(
+    spans = runs.select(key, F.explode(F.array(*candidates)).alias("c")).where(F.col("c").isNotNull())
+    spans = spans.select(key, "c.*").join(names, "name", "left_semi")
+    ordered = spans.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("start", (-F.col("end")).alias("neg_end"), "end", "name"))).alias("m")
     )
     kept = F.aggregate(
@@ -146,7 +147,7 @@ def whole_word_matches_by_join(posts: DataFrame, names: DataFrame) -> DataFrame:
         ).otherwise(F.concat(acc, F.array(x))),
     )
     return ordered.select(
-        "tweet_id", F.array_sort(F.array_distinct(F.transform(kept, lambda x: x["name"]))).alias("countries")
+        key, F.array_sort(F.array_distinct(F.transform(kept, lambda x: x["name"]))).alias("countries")
     )
 
 
@@ -157,7 +158,7 @@ def exact_mentions(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (
         exact_countries(posts, lexicon)
         .where(F.size("countries") > 0)
-        .select(*HOUR_KEY, "tweet_id", "countries", F.size("countries").cast("int").alias("num_countries"))
+        .select(*HOUR_KEY, key, "countries", F.size("countries").cast("int").alias("num_countries"))
     )
 
 

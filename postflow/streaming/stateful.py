@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.functions.lexicon import inline_names, whole_word_matches
+from postflow.functions.lexicon import inline_names, lexicon_names, whole_word_matches
+from postflow.operators.mentions import whole_word_matches_by_join
 from postflow.operators.lines import parse_lines
 from postflow.operators.posts import AUTHOR_STATE_ORDER, POST_VERSION_ORDER, pick_greatest
 from postflow.schemas import AUTHOR_DIM_COLUMNS, HOUR_KEY, POST_DIM_COLUMNS
@@ -115,17 +116,37 @@ def hourly_counts_table(spark: SparkSession, parts_root: str) -> DataFrame:
     return _totals(spark.read.parquet(parts_root).drop("batch"))
 
 
-def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame | None:
     """(line_id, tweet_id, hour key, country) per distinct country a line's
-    text names as a whole word.  Stateless."""
+    text names as a whole word, as a stateless stream.  Returns None when
+    the lexicon is too large to inline; use :func:`country_mentions_by_batch`
+    then."""
     names = inline_names(lexicon)
     if names is None:
-        raise ValueError("the lexicon is too large to match as one expression")
+        return None
     parsed = parse_lines(lines, keep=["line_id"])
     found = F.array_distinct(whole_word_matches(F.col("text"), names))
     return parsed.select("line_id", "tweet_id", *HOUR_KEY, F.explode(found).alias("country"))
 
 
+def country_mentions_by_batch(lines: DataFrame, lexicon: DataFrame, out_root: str, checkpoint: str,
+                              **kw) -> StreamingQuery:
+    """Country mentions for a lexicon too large to inline: each micro-batch
+    is matched with the join-based matcher (keyed by line_id) and written
+    to its own folder."""
+    names = lexicon_names(lexicon)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch, keep=["line_id"]).checkpoint()
+        found = whole_word_matches_by_join(parsed.select("line_id", "text"), names, key="line_id")
+        rows = parsed.join(found, "line_id").select(
+            "line_id", "tweet_id", *HOUR_KEY, F.explode("countries").alias("country")
+        )
+        rows.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+
+    return _for_each_batch(lines, emit, checkpoint, **kw)
+
+
 def _upsert(lines: DataFrame, table_path: str, checkpoint: str, valid: F.Column, keys: list[str],
             order: list[str], columns: list[str], **kw) -> StreamingQuery:
     """Merge each batch into an hour-partitioned table keyed by ``keys``.

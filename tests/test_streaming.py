@@ -63,3 +63,19 @@ def test_post_upsert_equals_batch_reduction(spark, sf_tiny):
     expected = pick_greatest(parsed, ["tweet_id"], POST_VERSION_ORDER, POST_DIM_COLUMNS).select(*POST_DIM_COLUMNS)
     assert spark_rows(got) == spark_rows(expected)
     assert HOUR_KEY[0] in got.columns
+
+
+def test_mentions_by_batch_equal_inline_stream(spark, sf_tiny):
+    from postflow.streaming.stateful import country_mention_stream, country_mentions_by_batch
+
+    lines, src, parts = _stage(spark, sf_tiny, 2)
+    for p in parts:
+        p.coalesce(1).write.mode("append").parquet(src)
+    lex = spark.read.parquet(f"{sf_tiny}/country_lexicon.parquet")
+    out = tempfile.mkdtemp(prefix="mentions-")
+    run_to_end(country_mentions_by_batch(read_line_stream(spark, src, maxFilesPerTrigger=1), lex, f"{out}/rows", f"{out}/cp"))
+    got = spark.read.parquet(f"{out}/rows").drop("batch")
+    inline = country_mention_stream(read_line_stream(spark, src), lex)
+    q = inline.writeStream.format("parquet").option("checkpointLocation", f"{out}/cp2").trigger(availableNow=True).start(f"{out}/inline")
+    run_to_end(q)
+    assert spark_rows(got) == spark_rows(spark.read.parquet(f"{out}/inline").select(*got.columns))
