@@ -93,3 +93,26 @@ def test_literal_load_as_sql_over_views(spark, sf_tiny):
         "OR a.author_following_count IS NULL"
     )
     assert spark_rows(sql) == spark_rows(new_or_incomplete_authors(author_candidates(land), stored))
+
+
+def test_page_dimensions_append_only_new_rows(spark, sf_tiny):
+    import tempfile as tf
+
+    from postflow.plans import pages
+
+    path = tf.mkdtemp(prefix="place-dim-") + "/dim"
+    first = pages.place_dim(spark, sf_tiny, dim_path=path).count()
+    pages.place_dim(spark, sf_tiny, dim_path=path)
+    assert spark.read.parquet(path).count() == first
+
+
+def test_landing_table_sees_partitions_added_later(spark, sf_tiny):
+    from postflow.plans.refresh import register_landing
+
+    wh = Warehouse.create(spark, "register")
+    rows = spark.read.parquet(f"{sf_tiny}/landing_posts.parquet")
+    early = rows.where(F.col("day") <= 10)
+    import_landing(early, wh.path("landing"))
+    assert register_landing(wh, wh.path("landing")).count() == early.count()
+    import_landing(rows.where(~(F.col("day") <= 10) | F.col("day").isNull()), wh.path("landing"))
+    assert spark_rows(register_landing(wh, wh.path("landing"))) == spark_rows(rows)
