@@ -66,6 +66,12 @@ def lookback_window(now: dt.datetime, days_back: int = 6, start_hour: int = 23,
     return start, end
 
 
+def days_ago_at(now: Column, days: int, hour: int) -> Column:
+    """``hour``:00 on the calendar day ``days`` days before ``now``'s day, as
+    a column (for bounds that must follow a time column, e.g. in a stream)."""
+    return F.date_trunc("day", now) + F.make_dt_interval(F.lit(-days), F.lit(hour))
+
+
 def hour_keys_between(start: dt.datetime, end: dt.datetime) -> list[tuple[int, int, int, int]]:
     """All hour keys whose hour starts in ``[start, end)``, for partition pruning."""
     first = start.replace(minute=0, second=0, microsecond=0)

@@ -101,3 +101,13 @@ def test_lookback_window_depends_on_date_only():
     assert start == dt.datetime(2026, 3, 14, 23) and end == dt.datetime(2026, 3, 19, 18)
     assert (end - start) == dt.timedelta(hours=115)
     assert lookback_window(dt.datetime(2026, 3, 20, 0, 1)) == (start, end)
+
+
+def test_days_ago_at_matches_lookback_window(spark):
+    from postflow.functions.time import days_ago_at
+
+    now = dt.datetime(2026, 3, 20, 12, 0)
+    row = spark.createDataFrame([(now,)], "now timestamp").select(
+        days_ago_at(F.col("now"), 6, 23).alias("start"), days_ago_at(F.col("now"), 1, 18).alias("end")
+    ).first()
+    assert (row.start, row.end) == lookback_window(now)
