@@ -34,7 +34,8 @@ JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.createOrReplaceTempView("plan_under_test")
+    return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM plan_under_test").first()[0]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
