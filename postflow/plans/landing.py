@@ -240,24 +240,18 @@ def approx_distinct_authors_per_hour(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_top_hashtags_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate daily top ten tags.
+    """Daily top ten tags for trend dashboards, with ``posts_estimate``.
 
-    Versions of a post share its text and time, so instead of reducing
-    landing to one row per post (a full shuffle by id), each (day, tag)
-    estimates its distinct post ids with HyperLogLog++ straight from landing
-    rows.
+    Versions of a post may differ in text or time, so posts are first
+    reduced to one version each; after that every (post, tag) is one row and
+    the per-(day, tag) count is as cheap as a sketch, so the estimate is the
+    exact count (it meets any error bound).  Each map task keeps only its
+    local top ten per day before the shuffle (``WindowGroupLimit``).
     """
-    from postflow.functions.text import hashtags
-
     session(spark)
-    rows = table(spark, tables_dir, "landing_posts").where(
-        F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull()
-    )
-    tags = rows.select(
-        F.to_date("created_at").alias("date"), "tweet_id", F.explode(F.array_distinct(hashtags(F.col("text")))).alias("hashtag")
-    )
-    est = tags.groupBy("date", "hashtag").agg(F.approx_count_distinct("tweet_id", 0.01).alias("posts_estimate"))
-    return top_per_group(est, ["date"], "posts_estimate", "hashtag", 10).select(
+    posts = _posts(spark, tables_dir).withColumn("date", F.to_date("created_at"))
+    counts = hashtag_posts(posts, ["date"]).withColumnRenamed("posts", "posts_estimate")
+    return top_per_group(counts, ["date"], "posts_estimate", "hashtag", 10).select(
         "date", "rank", "hashtag", "posts_estimate"
     )
 

@@ -133,3 +133,24 @@ def test_join_matcher_equals_regex_matcher(spark, tables_dir):
     by_regex = exact_countries(posts.select("tweet_id", "text"), lex)
     by_join = exact_countries(posts.select("tweet_id", "text"), lex, inline_limit=3)
     assert spark_rows(by_join) == spark_rows(by_regex)
+
+
+def test_approximate_top_hashtags_within_bounds(spark, tables_dir):
+    posts = bf.best_posts(bf.load(tables_dir, "landing_posts"))
+    exact = {}
+    for p in posts.values():
+        for t in set(bf.tags(p["text"])):
+            exact.setdefault(p["created_at"].date(), Counter())[t] += 1
+    got = {}
+    for r in landing.approx_top_hashtags_per_day(spark, tables_dir).collect():
+        got.setdefault(r.date, []).append(r)
+    assert set(got) <= set(exact)
+    for day, counts in exact.items():
+        rows = got.get(day, [])
+        assert len(rows) <= 10 and sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+        tenth = sorted(counts.values(), reverse=True)[min(9, len(counts) - 1)]
+        returned = {r.hashtag for r in rows}
+        for r in rows:
+            assert counts[r.hashtag] >= 0.9 * tenth
+            assert abs(r.posts_estimate - counts[r.hashtag]) <= 0.05 * counts[r.hashtag]
+        assert {t for t, n in counts.items() if n > 1.1 * tenth} <= returned

@@ -116,3 +116,23 @@ def test_landing_table_sees_partitions_added_later(spark, sf_tiny):
     assert register_landing(wh, wh.path("landing")).count() == early.count()
     import_landing(rows.where(~(F.col("day") <= 10) | F.col("day").isNull()), wh.path("landing"))
     assert spark_rows(register_landing(wh, wh.path("landing"))) == spark_rows(rows)
+
+
+def test_incremental_exact_refresh_on_messy_rows(spark):
+    import os
+
+    from tests.conftest import DATA_DIR
+
+    odd = os.path.join(DATA_DIR, "odd")
+    rows = spark.read.parquet(f"{odd}/landing_posts.parquet")
+    wh = Warehouse.create(spark, "incremental-odd")
+    lex = spark.read.parquet(f"{odd}/country_lexicon.parquet")
+    early = F.coalesce(F.col("day") <= 15, F.lit(True))
+    import_landing(rows.where(early), wh.path("landing"))
+    run_exact_refresh(wh, [wh.path("landing")], lex, wh.path("fact"))
+    import_landing(rows.where(~early), wh.path("landing"))
+    after = run_exact_refresh(wh, [wh.path("landing")], lex, wh.path("fact"))
+    empty_p, empty_a = spark.createDataFrame([], POST_DIM), spark.createDataFrame([], AUTHOR_DIM)
+    full = exact_hourly_fact(exact_post_dimension(rows, empty_p), exact_author_dimension(rows, empty_a), lex)
+    assert spark_rows(after) == spark_rows(full.select(*after.columns))
+    assert wh.read("post_dimension").groupBy("tweet_id").count().where(F.col("count") > 1).count() == 0
