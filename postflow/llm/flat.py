@@ -9,7 +9,6 @@ byte positions are safe word boundaries.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +57,18 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[0::2], change[1::2]
 
 
-@lru_cache(maxsize=1)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    with np.errstate(over="ignore"):
-        return tuple(
+    """Powers of the hash base and of its inverse modulo 2**64; only the latest size is kept."""
+    if size not in _POWERS:
+        _POWERS.clear()
+        _POWERS[size] = tuple(
             np.concatenate([[np.uint64(1)], np.full(size, b, np.uint64)]).cumprod(dtype=np.uint64)
-            for b in (_BASE, inverse)
+            for b in (_BASE, pow(_BASE, -1, 1 << 64))
         )
+    return _POWERS[size]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.config import prepare_session, shared_root
@@ -12,8 +15,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Texts differ in length by orders of magnitude, so batches are bounded by
     bytes: a Python worker then holds a few megabytes of text at a time,
-    whatever the number of rows.
+    whatever the number of rows.  The functions that tasks run travel with the
+    job, so executors need numpy and pyarrow but not this package.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     prepare_session(spark)
     shared_root(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4000")
