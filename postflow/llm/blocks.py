@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 16 << 20
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """doc_id, text and block of every row, and the number of blocks.
+def in_blocks(docs: DataFrame, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """doc_id, text, the columns in ``carry`` and block of every row, and the number of blocks.
 
     Blocks follow the order of doc_id, rows with equal ids share one, and rows
     without an id are in the last.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carry)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
     cuts = np.zeros(0, np.int64)
