@@ -182,7 +182,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     def parts(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Pieces of a block in order: number of the first row, ids, bytes and offsets."""
         first = 0
-        for batch in chunks(iter(ordered(rows).select(["doc_id", "text"]).combine_chunks().to_batches()), "text"):
+        for batch in chunks(iter(ordered(rows).select(["doc_id", "text"]).combine_chunks().to_batches()), "text",
+                            2 << 20):
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             yield first, ids, *join_texts(batch.column("text"))
             first += batch.num_rows
@@ -247,7 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
             asked.append((bucket[at[open_]], row[open_], place[open_], sizes, ids[s["text"]][open_], text, cuts))
         block = rows.column("block")[0].as_py()
         row, place, size = (np.concatenate(x) for x in zip(*known))
-        out = [{"block": block, "bucket": -1, "row": packed(row), "place": packed(place), "size": packed(size)}]
+        out = [{"block": block, "bucket": buckets + block, "row": packed(row), "place": packed(place), "size": packed(size)}]
         for b in range(buckets):
             picked = [(np.flatnonzero(x[0] == b), x) for x in asked]
             if any(len(i) for i, _ in picked):
@@ -258,6 +259,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         return pa.Table.from_pylist(out, SHOWN)
 
     def compare(rows: pa.Table) -> pa.Table:
+        """Strings that a bucket's texts repeat; what a block already knows, under a number of its own, passes through."""
+        if rows.column("bucket")[0].as_py() >= buckets:
+            return rows.select(FOUND.names)
         row, place, size, owner = (unpack(rows.column(c), np.int64) for c in ("row", "place", "size", "owner"))
         texts = unpack(rows.column("texts"), np.uint8)
         sizes = np.concatenate(size)
@@ -305,11 +309,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     by_block = blocks.groupBy("block")
     answers = by_block.applyInArrow(ask, "block int, bucket int, which binary, mark binary").groupBy(
         "bucket").applyInArrow(answer, "block int, bucket int, flags binary")
-    shown = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        show, "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary").checkpoint()
-    compared = shown.where("bucket >= 0").groupBy("bucket").applyInArrow(
-        compare, "block int, row binary, place binary, size binary")
-    found = shown.where("bucket < 0").select("block", "row", "place", "size").unionByName(compared)
+    # One plan without a cut: the shuffle that deals out the texts serves all three readers.
+    found = by_block.cogroup(answers.groupBy("block")).applyInArrow(
+        show, "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary"
+    ).groupBy("bucket").applyInArrow(compare, "block int, row binary, place binary, size binary")
     carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         finish, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}")
