@@ -175,6 +175,8 @@ def learn(docs: DataFrame, most_documents: int = 1500, accepted_share: float = 0
     """
     prepare(docs.sparkSession)
     chosen = bounded_sample(docs.where(F.length("text") > 0), "lang", most_documents)
+    # The ids are few by the bound above, so the texts needn't move to be picked.
+    chosen = F.broadcast(chosen)
     sample = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
     counts = count_grams(sample).toPandas()
     languages = sorted(counts["lang"].unique())

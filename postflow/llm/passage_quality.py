@@ -168,7 +168,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docum
     prepare(docs.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = bounded_sample(known, "label", most_documents)
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
