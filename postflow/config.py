@@ -18,13 +18,6 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    if spark.sparkContext.master.startswith("local"):
-        # On one machine: list hour folders directly rather than through a
-        # Spark job, and keep small shuffles spread over several tasks so
-        # hour-partitioned writes run in parallel.  Clusters keep Spark's
-        # defaults.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return spark
 
 

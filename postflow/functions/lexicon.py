@@ -1,10 +1,8 @@
-"""The country lexicon: loading it with a size bound and matching it.
+"""The country lexicon and how texts are matched with it.
 
-The lexicon is a small fixed table (57 names).  Matching inlines it into the
-plan as a literal array or regex, which needs the names on the driver; that
-is only done after checking the lexicon is at most ``MAX_INLINE_NAMES``
-entries.  Larger lexicons take the join-based path in
-:mod:`postflow.operators.mentions`.
+The lexicon is a reference list of names (57 today).  Its names become part of
+the plan, as an array or one regular expression, so that every text is matched
+inside its row.
 """
 
 from __future__ import annotations
@@ -14,21 +12,14 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import tokens, whole_word_pattern
 
-#: Most names inlined into a plan; beyond it matching uses a join.
-MAX_INLINE_NAMES = 5000
-
-
 def lexicon_names(lexicon: DataFrame) -> DataFrame:
     """Distinct lower-cased, non-NULL names, one column ``name``."""
     return lexicon.select(F.lower("name").alias("name")).where(F.col("name").isNotNull()).distinct()
 
 
-def inline_names(lexicon: DataFrame, limit: int = MAX_INLINE_NAMES) -> list[str] | None:
-    """The lexicon names as a sorted list, or None when more than ``limit``."""
-    rows = lexicon_names(lexicon).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["name"] for r in rows)
+def inline_names(lexicon: DataFrame) -> list[str]:
+    """The lexicon names as a sorted list."""
+    return sorted(r["name"] for r in lexicon_names(lexicon).collect())
 
 
 def literal_matches(text: Column, names: list[str]) -> Column:

@@ -22,13 +22,16 @@ def _sum0(c: str) -> F.Column:
     return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint")
 
 
-def activity(posts: DataFrame, grain: list[str]) -> DataFrame:
-    """Posts and the likes, replies and quotes they drew per ``grain``."""
+def activity(posts: DataFrame, grain: list[str], verified: str | None = None) -> DataFrame:
+    """Posts and the likes, replies and quotes they drew per ``grain``; with
+    ``verified`` (a 0/1 column), also how many posts have it."""
+    more = [_sum0(verified).alias("verified_posts")] if verified else []
     return posts.groupBy(*grain).agg(
         F.count(F.lit(1)).alias("posts"),
         _sum0("like_count").alias("likes"),
         _sum0("reply_count").alias("replies"),
         _sum0("quote_count").alias("quotes"),
+        *more,
     )
 
 

@@ -13,8 +13,17 @@ STATUSES = ["unparsable", "missing_id", "missing_author", "missing_time", "valid
 
 
 def is_json_object(value: F.Column) -> F.Column:
-    """True when the line is one complete JSON object."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the line is one complete JSON object and nothing else.
+
+    JSON functions stop at the end of the first value.  As the head of an array
+    with one and with two more elements, the line gives arrays of two and three
+    elements only if the object takes up all of it.
+    """
+    def elements(rest: str) -> F.Column:
+        return F.json_array_length(F.concat(F.lit("["), value, F.lit(rest)))
+
+    whole = (elements(",0]") == 2) & (elements(",0,0]") == 3)
+    return F.json_object_keys(value).isNotNull() & F.coalesce(whole, F.lit(False))
 
 
 def parse_lines(lines: DataFrame, keep: list[str] = ("line_id",)) -> DataFrame:

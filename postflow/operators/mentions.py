@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.lexicon import inline_names, lexicon_names, literal_matches, whole_word_matches
-from postflow.functions.text import tokens
+from postflow.functions.lexicon import inline_names, literal_matches, whole_word_matches
 from postflow.schemas import HOUR_KEY
 
 _GROUP = [*HOUR_KEY, "tweet_id", "text"]
@@ -27,24 +26,12 @@ def literal_mention_groups(post_dim: DataFrame, lexicon: DataFrame) -> DataFrame
     Columns: year, month, day, hour, tweet_id, text, countries (sorted,
     distinct), num_countries.
     """
-    names = inline_names(lexicon)
-    if names is not None:
-        matched = (
-            post_dim.select(*_GROUP)
-            .withColumn("countries", literal_matches(F.col("text"), names))
-            .where(F.size("countries") > 0)
-            .dropDuplicates(_GROUP)
-        )
-    else:
-        # A lexicon too large to inline: match distinct tokens by a join.
-        toks = post_dim.select(*_GROUP).dropDuplicates(_GROUP).select(
-            *_GROUP, F.explode(F.array_distinct(tokens(F.col("text")))).alias("name")
-        )
-        matched = (
-            toks.join(lexicon_names(lexicon), "name", "left_semi")
-            .groupBy(*_GROUP)
-            .agg(F.array_sort(F.collect_set("name")).alias("countries"))
-        )
+    matched = (
+        post_dim.select(*_GROUP)
+        .withColumn("countries", literal_matches(F.col("text"), inline_names(lexicon)))
+        .where(F.size("countries") > 0)
+        .dropDuplicates(_GROUP)
+    )
     return matched.withColumn("num_countries", F.size("countries").cast("int"))
 
 
@@ -85,70 +72,13 @@ def top_countries_with_ties(counts: DataFrame) -> DataFrame:
     )
 
 
-def exact_countries(posts: DataFrame, lexicon: DataFrame, inline_limit: int | None = None) -> DataFrame:
+def exact_countries(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``countries``: distinct names mentioned as whole words, sorted.
 
-    NULL text gives an empty array.  A lexicon of at most ``inline_limit``
-    names is matched inside each row with one regex; a larger one by a join
-    (:func:`whole_word_matches_by_join`), which needs a unique ``tweet_id``.
+    NULL text gives an empty array.
     """
-    names = inline_names(lexicon) if inline_limit is None else inline_names(lexicon, inline_limit)
-    empty = F.array().cast("array<string>")
-    if names is not None:
-        return posts.withColumn("countries", F.coalesce(whole_word_matches(F.col("text"), names), empty))
-    found = whole_word_matches_by_join(posts.select("tweet_id", "text"), lexicon_names(lexicon))
-    return posts.join(found, "tweet_id", "left").withColumn("countries", F.coalesce("countries", empty))
-
-
-#: Runs of word characters and runs of other characters; every character of
-#: a text falls in exactly one run.
-_RUNS = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
-_WORD_RUN = r"^[\p{L}\p{N}_]"
-
-
-def whole_word_matches_by_join(posts: DataFrame, names: DataFrame, key: str = "tweet_id") -> DataFrame:
-    """Whole-word matching of a lexicon too large to inline.
-
-    Texts are cut into runs of word and non-word characters.  A name that
-    starts and ends with a word character matches exactly when it equals
-    the concatenation of consecutive runs that start and end on a word run,
-    so candidates are built from each word run and the next runs (as many as
-    the longest name has) and joined with the names.  Overlaps are resolved
-    per post as a regex scan would: leftmost match first, longest at a
-    position, later matches only after its end.  ``key`` identifies a text
-    (one text per key).  Returns ``key`` and the sorted distinct
-    ``countries`` of texts with a match.
-    """
-    max_runs = names.agg(F.max(F.size(F.regexp_extract_all("name", F.lit(_RUNS), F.lit(0))))).first()[0] or 1
-    runs = posts.where(F.col("text").isNotNull()).select(
-        key, F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(_RUNS), F.lit(0))).alias("pos", "run")
-    )
-    order = Window.partitionBy(key).orderBy("pos")
-    runs = runs.select("*", *[F.lead("run", k).over(order).alias(f"_n{k}") for k in range(1, max_runs)])
-    nxt = [F.col(f"_n{k}") for k in range(1, max_runs)]
-    candidates = []
-    for width in range(1, max_runs + 1, 2):
-        parts = [F.col("run"), *nxt[: width - 1]]
-        candidates.append(
-            F.when(F.col("run").rlike(_WORD_RUN) & parts[-1].isNotNull(),
-                   F.struct(F.concat(*parts).alias("name"), F.col("pos").alias("start"),
-                            (F.col("pos") + width - 1).alias("end")))
-        )
-    spans = runs.select(key, F.explode(F.array(*candidates)).alias("c")).where(F.col("c").isNotNull())
-    spans = spans.select(key, "c.*").join(names, "name", "left_semi")
-    ordered = spans.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("start", (-F.col("end")).alias("neg_end"), "end", "name"))).alias("m")
-    )
-    kept = F.aggregate(
-        "m",
-        F.array().cast("array<struct<start:bigint,neg_end:bigint,end:bigint,name:string>>"),
-        lambda acc, x: F.when(
-            F.exists(acc, lambda a: x["start"] <= a["end"]), acc
-        ).otherwise(F.concat(acc, F.array(x))),
-    )
-    return ordered.select(
-        key, F.array_sort(F.array_distinct(F.transform(kept, lambda x: x["name"]))).alias("countries")
-    )
+    found = whole_word_matches(F.col("text"), inline_names(lexicon))
+    return posts.withColumn("countries", F.coalesce(found, F.array().cast("array<string>")))
 
 
 def exact_mentions(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

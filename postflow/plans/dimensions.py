@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators.dimensions import (
     author_candidates,
@@ -41,11 +42,17 @@ def load_posts_literal(wh: Warehouse, landing: DataFrame, name: str = POSTS) ->
     return rows
 
 
+def _hour_digests(rows: DataFrame) -> DataFrame:
+    """Number of rows and an order-free digest of them per hour."""
+    digest = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))
+    return rows.groupBy(*HOUR_KEY).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+
+
 def replace_dimension(wh: Warehouse, rows: DataFrame, name: str) -> None:
     """Make table ``name`` hold exactly ``rows``.
 
-    Partitions present in ``rows`` are rewritten in place (dynamic
-    overwrite) and the others stay.  Only when a stored partition has no row
+    Only partitions whose rows differ from the stored ones are rewritten
+    (dynamic overwrite); the files of the others stay.  Only when a stored partition has no row
     left (it held nothing but rows the exact rules drop, such as all-NULL
     rows) is the table rewritten as a whole.
     """
@@ -53,7 +60,8 @@ def replace_dimension(wh: Warehouse, rows: DataFrame, name: str) -> None:
     stored_hours = wh.read(name).select(*HOUR_KEY).distinct()
     vanished = stored_hours.exceptAll(rows.select(*HOUR_KEY).distinct())
     if vanished.isEmpty():
-        overwrite_touched_partitions(rows, qualified)
+        changed = _hour_digests(rows).join(_hour_digests(wh.read(name)), [*HOUR_KEY, "n", "digest"], "left_anti")
+        overwrite_touched_partitions(rows.join(changed.select(*HOUR_KEY), HOUR_KEY, "left_semi"), qualified)
     else:
         overwrite_all_partitions(rows, qualified)
 

@@ -18,6 +18,7 @@ from postflow.operators.authors import (
     landing_quality,
     latest_author_snapshot,
     post_version_changes as post_version_changes_op,
+    merge_history,
     upsert_by_key,
 )
 from postflow.config import new_run_dir
@@ -26,6 +27,7 @@ from postflow.operators.facts import exact_hourly_fact
 from postflow.operators.hashtags import hashtag_posts, post_hashtags, top_per_group, trailing_hours
 from postflow.operators.posts import author_hour_states, latest_post_versions
 from postflow.plans.common import session, table
+from postflow.sources.tables import read_if_exists
 from postflow.schemas import FACT_COLUMNS, HOUR_KEY
 
 #: The run time the look-back jobs use unless given another.
@@ -105,12 +107,11 @@ def user_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     session(spark)
     posts = _posts(spark, tables_dir, carry=["verified"])
-    return activity(posts, HOUR_KEY).join(
-        posts.groupBy(*HOUR_KEY).agg(
-            F.count_distinct("author_id").alias("authors"),
-            F.count_if(F.col("verified")).alias("verified_posts"),
-        ),
-        HOUR_KEY,
+    # Per author first, so the distinct count is a plain one.
+    per_author = activity(posts.withColumn("_v", F.col("verified").cast("int")), [*HOUR_KEY, "author_id"], verified="_v")
+    return per_author.groupBy(*HOUR_KEY).agg(
+        F.count("author_id").alias("authors"),
+        *(F.sum(c).cast("bigint").alias(c) for c in ("posts", "likes", "replies", "quotes", "verified_posts")),
     ).select(*HOUR_KEY, "posts", "authors", "likes", "replies", "quotes", "verified_posts")
 
 
@@ -139,22 +140,25 @@ def author_latest_snapshot(spark: SparkSession, tables_dir: str, table_path: str
     session(spark)
     snapshot = latest_author_snapshot(table(spark, tables_dir, "landing_posts")).checkpoint()
     path = table_path or new_run_dir(spark, "author-snapshot")
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        stored = None
+    stored = read_if_exists(spark, path)
     upsert_by_key(stored, snapshot, "author_id").checkpoint().write.mode("overwrite").parquet(path)
     return snapshot
 
 
 def author_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Username and verified history of every author, written to a history
-    table.  Later runs over newer rows use
-    :func:`postflow.operators.authors.merge_history` to close open versions
-    and append new ones."""
+    """Username and verified history of every author, merged into a history table.
+
+    Without a table at ``table_path`` this is the history of all rows.  Else
+    the landing rows must be newer than those of earlier runs: open versions
+    are closed and new ones added."""
     session(spark)
-    history = author_versions(table(spark, tables_dir, "landing_posts")).checkpoint()
-    history.write.mode("overwrite").parquet(table_path or new_run_dir(spark, "author-history"))
+    history = author_versions(table(spark, tables_dir, "landing_posts"))
+    path = table_path or new_run_dir(spark, "author-history")
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        history = merge_history(stored, history)
+    history = history.checkpoint()
+    history.write.mode("overwrite").parquet(path)
     return history
 
 

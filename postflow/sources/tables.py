@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.schemas import PAGE, POST_LINE
@@ -35,3 +36,13 @@ def stream_glob(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None if there is no such path; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

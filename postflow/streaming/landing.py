@@ -53,16 +53,14 @@ def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", part
 
 
 #: Most files one micro-batch writes into one hour folder.
-FILES_PER_HOUR = 1
+FILES_PER_HOUR = 4
 
 
 def spread_by_hour(rows: DataFrame, files_per_hour: int = FILES_PER_HOUR) -> DataFrame:
     """Spread a micro-batch over writer tasks by hour key plus a salt.
 
-    Each hour of the batch gets one writer task (one file) by default; with
-    ``files_per_hour`` above one, a salt lets that many tasks share a busy
-    hour, for deployments whose micro-batches carry a lot of the current
-    hour.  Late lines of old hours go to other tasks.  Adaptive execution
+    Nearly all of a live micro-batch belongs to the current hour, so a salt lets
+    ``files_per_hour`` tasks share each hour (and the lines without one).  Adaptive execution
     does not run inside streaming queries, so the spread is explicit.
     """
     keys = [F.col(c) for c in HOUR_KEY]

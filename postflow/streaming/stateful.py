@@ -1,11 +1,11 @@
 """Streaming jobs that keep state across micro-batches.
 
-Each is a ``foreachBatch`` merge whose state is a table in the shared
-folder.  A batch's writes depend only on the batch and on state written by
-earlier batches, and each batch writes its own folder (named by batch id) in
-overwrite mode, so replaying a batch after a failure rewrites the same
-result: the jobs are exactly-once and do not depend on how lines are split
-into micro-batches.
+Each batch writes its own folder (named by batch id) in overwrite mode, and
+what it writes depends on the batch and on Spark's checkpointed state only, so
+replaying a batch after a failure rewrites the same rows.  A table's current
+rows are the best ones over all batches.  That makes the jobs exactly-once and
+independent of the order in which lines arrive and of how they are split into
+micro-batches; no batch reads or rewrites what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.functions.lexicon import inline_names, lexicon_names, whole_word_matches
-from postflow.operators.mentions import whole_word_matches_by_join
+from postflow.functions.lexicon import inline_names, whole_word_matches
 from postflow.operators.lines import parse_lines
 from postflow.operators.posts import AUTHOR_STATE_ORDER, POST_VERSION_ORDER, pick_greatest
 from postflow.schemas import AUTHOR_DIM_COLUMNS, HOUR_KEY, POST_DIM_COLUMNS
@@ -27,15 +26,6 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """State written by batches before ``batch_id`` (None if there is none)."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    return df.where(F.col("batch") < batch_id).drop("batch")
-
-
 def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -47,38 +37,27 @@ def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], che
 def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the first delivery (smallest line_id) of every distinct value.
 
-    A streaming aggregation keeps, per value, the smallest (line_id,
-    received_at) and the largest line_id in Spark's state store (JVM side,
-    checkpointed), and in update mode hands each batch only the values it
-    touched.  Lines are read in line_id order, so a value is new in batch N
-    exactly when its smallest line_id is above every line_id of earlier
-    batches; that bound is the batch's largest line_id, stored per batch.
-    The result does not depend on how lines are split into batches.
+    A streaming aggregation keeps the smallest (line_id, received_at) per value
+    in Spark's state store and hands each batch the values it touched.  Read
+    the result with :func:`first_deliveries`.
     """
-    seen = lines.groupBy("value").agg(
-        F.min(F.struct("line_id", "received_at")).alias("_first"), F.max("line_id").alias("_last")
-    )
-    bounds_root = f"{out_root}_bounds"
+    first = lines.groupBy("value").agg(F.min(F.struct("line_id", "received_at")).alias("first"))
 
     def emit(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        earlier = _earlier(spark, bounds_root, batch_id)
-        bound = None if earlier is None else earlier.agg(F.max("last_line_id")).first()[0]
-        updated = updated.checkpoint()
-        fresh = updated if bound is None else updated.where(F.col("_first.line_id") > F.lit(bound))
-        fresh.select("_first.line_id", "_first.received_at", "value").write.mode("overwrite").parquet(
-            _batch_dir(out_root, batch_id)
-        )
-        updated.agg(F.max("_last").alias("last_line_id")).write.mode("overwrite").parquet(
-            _batch_dir(bounds_root, batch_id)
-        )
-
-    writer = seen.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
+        updated.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+
+    writer = first.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def first_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
+    """line_id, received_at and value of the first delivery of every value seen so far."""
+    first = spark.read.parquet(out_root).groupBy("value").agg(F.min("first").alias("first"))
+    return first.select("first.line_id", "first.received_at", "value")
+
+
 def hourly_line_counts(lines: DataFrame, parts_root: str, checkpoint: str, updates_root: str | None = None,
                        **kw) -> StreamingQuery:
     """Per event hour: lines (repeats included) and distinct post ids.
@@ -116,74 +95,49 @@ def hourly_counts_table(spark: SparkSession, parts_root: str) -> DataFrame:
     return _totals(spark.read.parquet(parts_root).drop("batch"))
 
 
-def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame | None:
+def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(line_id, tweet_id, hour key, country) per distinct country a line's
-    text names as a whole word, as a stateless stream.  Returns None when
-    the lexicon is too large to inline; use :func:`country_mentions_by_batch`
-    then."""
-    names = inline_names(lexicon)
-    if names is None:
-        return None
+    text names as a whole word, as a stateless stream."""
     parsed = parse_lines(lines, keep=["line_id"])
-    found = F.array_distinct(whole_word_matches(F.col("text"), names))
+    found = F.array_distinct(whole_word_matches(F.col("text"), inline_names(lexicon)))
     return parsed.select("line_id", "tweet_id", *HOUR_KEY, F.explode(found).alias("country"))
 
 
-def country_mentions_by_batch(lines: DataFrame, lexicon: DataFrame, out_root: str, checkpoint: str,
-                              **kw) -> StreamingQuery:
-    """Country mentions for a lexicon too large to inline: each micro-batch
-    is matched with the join-based matcher (keyed by line_id) and written
-    to its own folder."""
-    names = lexicon_names(lexicon)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, keep=["line_id"]).checkpoint()
-        found = whole_word_matches_by_join(parsed.select("line_id", "text"), names, key="line_id")
-        rows = parsed.join(found, "line_id").select(
-            "line_id", "tweet_id", *HOUR_KEY, F.explode("countries").alias("country")
-        )
-        rows.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
-
-    return _for_each_batch(lines, emit, checkpoint, **kw)
-
-
-def _upsert(lines: DataFrame, table_path: str, checkpoint: str, valid: F.Column, keys: list[str],
-            order: list[str], columns: list[str], **kw) -> StreamingQuery:
-    """Merge each batch into an hour-partitioned table keyed by ``keys``.
-
-    The batch is reduced to its best record per key; the hours it touches
-    are read back, merged with it by the same ordering and rewritten with a
-    dynamic partition overwrite.  Taking the greatest is idempotent, so a
-    replayed batch leaves the table as it was.
-    """
+def _upsert(lines: DataFrame, table_root: str, checkpoint: str, valid: F.Column, keys: list[str],
+            order: list[str], **kw) -> StreamingQuery:
+    """Store each batch's best record per key, with the columns that rank it."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_lines(batch, keep=[]).where(valid)
-        best = pick_greatest(parsed, keys, order, columns).select(*columns).checkpoint()
-        try:
-            stored = spark.read.parquet(table_path).select(*columns)
-            touched = best.select(*HOUR_KEY).distinct()
-            stored = stored.join(touched, HOUR_KEY, "left_semi")
-            merged = pick_greatest(best.unionByName(stored), keys, order, columns).select(*columns)
-        except Exception:
-            merged = best
-        merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *HOUR_KEY
-        ).parquet(table_path)
+        best = pick_greatest(parse_lines(batch, keep=[]).where(valid), keys, order, HOUR_KEY)
+        best.write.mode("overwrite").parquet(_batch_dir(table_root, batch_id))
 
     return _for_each_batch(lines, merge, checkpoint, **kw)
 
 
-def author_dim_upsert(lines: DataFrame, table_path: str, checkpoint: str, **kw) -> StreamingQuery:
+_AUTHOR_KEYS = ["author_id", *HOUR_KEY]
+_AUTHOR_ORDER = [*AUTHOR_STATE_ORDER, "author_following_count"]
+
+
+def author_dim_upsert(lines: DataFrame, table_root: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Upsert author states per hour; read them with :func:`author_dim_table`."""
     valid = F.col("author_id").isNotNull()
     for c in HOUR_KEY:
         valid = valid & F.col(c).isNotNull()
-    return _upsert(lines, table_path, checkpoint, valid, ["author_id", *HOUR_KEY],
-                   AUTHOR_STATE_ORDER + ["author_following_count"], AUTHOR_DIM_COLUMNS, **kw)
+    return _upsert(lines, table_root, checkpoint, valid, _AUTHOR_KEYS, _AUTHOR_ORDER, **kw)
 
 
-def post_dim_upsert(lines: DataFrame, table_path: str, checkpoint: str, **kw) -> StreamingQuery:
+def author_dim_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The best state of every author and hour over all batches."""
+    stored = spark.read.parquet(table_root)
+    return pick_greatest(stored, _AUTHOR_KEYS, _AUTHOR_ORDER).select(*AUTHOR_DIM_COLUMNS)
+
+
+def post_dim_upsert(lines: DataFrame, table_root: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Upsert post versions; read them with :func:`post_dim_table`."""
     valid = F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull()
-    return _upsert(lines, table_path, checkpoint, valid, ["tweet_id"], POST_VERSION_ORDER,
-                   POST_DIM_COLUMNS, **kw)
+    return _upsert(lines, table_root, checkpoint, valid, ["tweet_id"], POST_VERSION_ORDER, **kw)
+
+
+def post_dim_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The best version of every post over all batches, whatever hour it moved to."""
+    stored = spark.read.parquet(table_root)
+    return pick_greatest(stored, ["tweet_id"], POST_VERSION_ORDER, HOUR_KEY).select(*POST_DIM_COLUMNS)

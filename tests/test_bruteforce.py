@@ -125,16 +125,6 @@ def test_history_merge_of_two_halves_equals_full_history(spark, tables_dir):
     assert spark_rows(merged) == bf.author_history(tables_dir)
 
 
-def test_join_matcher_equals_regex_matcher(spark, tables_dir):
-    from postflow.operators.mentions import exact_countries
-
-    posts = spark.read.parquet(f"{tables_dir}/landing_posts.parquet").where("tweet_id is not null").dropDuplicates(["tweet_id"])
-    lex = spark.read.parquet(f"{tables_dir}/country_lexicon.parquet")
-    by_regex = exact_countries(posts.select("tweet_id", "text"), lex)
-    by_join = exact_countries(posts.select("tweet_id", "text"), lex, inline_limit=3)
-    assert spark_rows(by_join) == spark_rows(by_regex)
-
-
 def test_approximate_top_hashtags_within_bounds(spark, tables_dir):
     posts = bf.best_posts(bf.load(tables_dir, "landing_posts"))
     exact = {}
@@ -154,3 +144,12 @@ def test_approximate_top_hashtags_within_bounds(spark, tables_dir):
             assert counts[r.hashtag] >= 0.9 * tenth
             assert abs(r.posts_estimate - counts[r.hashtag]) <= 0.05 * counts[r.hashtag]
         assert {t for t, n in counts.items() if n > 1.1 * tenth} <= returned
+
+
+def test_author_history_of_two_runs_equals_one(spark, tables_dir, tmp_path):
+    rows = spark.read.parquet(f"{tables_dir}/landing_posts.parquet")
+    cut = F.lit("2026-03-16 00:00:00").cast("timestamp")
+    for name, part in (("old", rows.where(F.col("created_at") < cut)), ("new", rows.where(F.col("created_at") >= cut))):
+        part.write.parquet(f"{tmp_path}/{name}/landing_posts.parquet")
+        landing.author_history(spark, f"{tmp_path}/{name}", table_path=f"{tmp_path}/history")
+    assert spark_rows(spark.read.parquet(f"{tmp_path}/history")) == bf.author_history(tables_dir)

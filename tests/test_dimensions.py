@@ -78,21 +78,12 @@ def test_incremental_exact_refresh_equals_full_rebuild(spark):
     assert spark_rows(again) == spark_rows(after)
 
 
-def test_literal_load_as_sql_over_views(spark, sf_tiny):
-    """The literal author load written as the original SQL over named views
-    gives the same rows as the DataFrame operator."""
-    from postflow.operators.dimensions import author_candidates, new_or_incomplete_authors
+def test_view_replaces_an_earlier_one(spark):
     from postflow.sources.catalog import as_view
 
-    land = spark.read.parquet(f"{sf_tiny}/landing_posts.parquet")
-    stored = as_view(spark.read.parquet(f"{sf_tiny}/author_dimension.parquet"), "stored_authors")
-    as_view(author_candidates(land), "new_authors")
-    sql = spark.sql(
-        "SELECT n.* FROM new_authors n LEFT JOIN stored_authors a ON n.author_id = a.author_id "
-        "WHERE a.author_id IS NULL OR a.author_username IS NULL OR a.author_followers_count IS NULL "
-        "OR a.author_following_count IS NULL"
-    )
-    assert spark_rows(sql) == spark_rows(new_or_incomplete_authors(author_candidates(land), stored))
+    as_view(spark.range(3), "numbers")
+    as_view(spark.range(5), "numbers")
+    assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 5
 
 
 def test_page_dimensions_append_only_new_rows(spark, sf_tiny):

@@ -1,14 +1,23 @@
 """Streaming jobs over a staged file source: restarts, batch splits, merges."""
 
+import json
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
-from postflow.operators.lines import parse_lines
+from postflow.operators.lines import classify_lines, parse_lines
 from postflow.operators.posts import pick_greatest, POST_VERSION_ORDER
 from postflow.schemas import HOUR_KEY, POST_DIM_COLUMNS
 from postflow.streaming.landing import land_lines, read_landed, read_line_stream, run_to_end
-from postflow.streaming.stateful import dedupe_lines, post_dim_upsert
+from postflow.streaming.stateful import (
+    author_dim_table,
+    author_dim_upsert,
+    dedupe_lines,
+    first_deliveries,
+    post_dim_table,
+    post_dim_upsert,
+)
 from tests.compare import spark_rows
 
 
@@ -44,7 +53,7 @@ def test_dedupe_does_not_depend_on_batches(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="dedupe-")
     stream = read_line_stream(spark, src, maxFilesPerTrigger=1)
     run_to_end(dedupe_lines(stream, f"{out}/rows", f"{out}/cp"))
-    got = spark.read.parquet(f"{out}/rows").select("line_id", "received_at", "value")
+    got = first_deliveries(spark, f"{out}/rows")
     expected = lines.groupBy("value").agg(F.min(F.struct("line_id", "received_at")).alias("f")).select(
         "f.line_id", "f.received_at", "value"
     )
@@ -58,24 +67,60 @@ def test_post_upsert_equals_batch_reduction(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="upsert-")
     stream = read_line_stream(spark, src, maxFilesPerTrigger=1)
     run_to_end(post_dim_upsert(stream, f"{out}/table", f"{out}/cp"))
-    got = spark.read.parquet(f"{out}/table").select(*POST_DIM_COLUMNS)
+    got = post_dim_table(spark, f"{out}/table")
     parsed = parse_lines(lines, keep=[]).where(F.col("tweet_id").isNotNull() & F.col("created_at").isNotNull())
     expected = pick_greatest(parsed, ["tweet_id"], POST_VERSION_ORDER, POST_DIM_COLUMNS).select(*POST_DIM_COLUMNS)
     assert spark_rows(got) == spark_rows(expected)
     assert HOUR_KEY[0] in got.columns
 
 
-def test_mentions_by_batch_equal_inline_stream(spark, sf_tiny):
-    from postflow.streaming.stateful import country_mention_stream, country_mentions_by_batch
+def _stream_of(spark, batches, schema):
+    """A stream with one micro-batch per given list of rows."""
+    src = tempfile.mkdtemp(prefix="batches-")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.02)  # files are read in the order of their times
+    return read_line_stream(spark, src, maxFilesPerTrigger=1), tempfile.mkdtemp(prefix="out-")
 
-    lines, src, parts = _stage(spark, sf_tiny, 2)
-    for p in parts:
-        p.coalesce(1).write.mode("append").parquet(src)
-    lex = spark.read.parquet(f"{sf_tiny}/country_lexicon.parquet")
-    out = tempfile.mkdtemp(prefix="mentions-")
-    run_to_end(country_mentions_by_batch(read_line_stream(spark, src, maxFilesPerTrigger=1), lex, f"{out}/rows", f"{out}/cp"))
-    got = spark.read.parquet(f"{out}/rows").drop("batch")
-    inline = country_mention_stream(read_line_stream(spark, src), lex)
-    q = inline.writeStream.format("parquet").option("checkpointLocation", f"{out}/cp2").trigger(availableNow=True).start(f"{out}/inline")
-    run_to_end(q)
-    assert spark_rows(got) == spark_rows(spark.read.parquet(f"{out}/inline").select(*got.columns))
+
+def _line(n, tweet, author, time_, likes):
+    """A made-up wire line."""
+    value = json.dumps({"tweet_id": tweet, "text": "x", "created_at": f"2026-03-05 {time_}:00.000", "like_count": likes,
+                        "reply_count": 0, "quote_count": 0, "author_id": author, "author_username": f"u{likes}",
+                        "verified": True, "author_followers_count": likes, "author_following_count": 1,
+                        "author_tweet_count": 1})
+    return (n, None, value)
+
+
+LINES = "line_id long, received_at timestamp, value string"
+
+
+def test_lines_that_arrive_out_of_order_are_all_kept(spark):
+    stream, out = _stream_of(spark, [[(5, None, "b")], [(2, None, "a")], [(1, None, "b")]], LINES)
+    run_to_end(dedupe_lines(stream, f"{out}/rows", f"{out}/cp"))
+    assert sorted((r.line_id, r.value) for r in first_deliveries(spark, f"{out}/rows").collect()) == [(1, "b"), (2, "a")]
+
+
+def test_author_upsert_keeps_authors_of_other_batches(spark):
+    batches = [[_line(1, "1", "a", "10:05", 1)], [_line(2, "2", "b", "10:10", 2)],
+               [_line(3, "3", "a", "10:01", 9), _line(4, "4", "b", "10:20", 4)]]
+    stream, out = _stream_of(spark, batches, LINES)
+    run_to_end(author_dim_upsert(stream, f"{out}/t", f"{out}/cp"))
+    got = sorted((r.author_id, r.author_username) for r in author_dim_table(spark, f"{out}/t").collect())
+    assert got == [("a", "u1"), ("b", "u4")]
+
+
+def test_post_that_changes_hour_has_one_row(spark):
+    batches = [[_line(1, "1", "a", "10:05", 1)], [_line(2, "1", "a", "12:05", 7)], [_line(3, "1", "a", "11:05", 3)]]
+    stream, out = _stream_of(spark, batches, LINES)
+    run_to_end(post_dim_upsert(stream, f"{out}/t", f"{out}/cp"))
+    assert [(r.tweet_id, r.hour, r.like_count) for r in post_dim_table(spark, f"{out}/t").collect()] == [("1", 12, 7)]
+
+
+def test_text_after_the_object_makes_a_line_unparsable(spark):
+    good = _line(1, "1", "a", "10:05", 1)[2]
+    lines = [good, good + "  ", good + " x", good + good, good + "," + good, good + "]", good + ",0]x", "[1]", "oops", None]
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)], LINES)
+    assert [r.tweet_id for r in parse_lines(df).orderBy("line_id").collect()] == ["1", "1"] + [None] * 8
+    statuses = [r.status for r in classify_lines(df).orderBy("line_id").collect()]
+    assert statuses == ["valid"] * 2 + ["unparsable"] * 8
