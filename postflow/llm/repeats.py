@@ -9,8 +9,8 @@ sorted:
    *stretch*, and only stretches that share a mark can share a string.
 2. Blocks of documents send the hashes of their distinct stretches to buckets.
    A stretch that an earlier block has in full is a repeat throughout.
-3. Where one mark has different stretches, these partly overlap.  Their texts
-   go to the mark's bucket once each.  There, shards of texts are turned into
+3. Where one mark has different stretches, these partly overlap.  The texts of
+   the earliest document with each go to the mark's bucket.  There, shards of texts are turned into
    Burrows-Wheeler transforms (BWT), which are merged by refining how their rows
    interleave, one character deeper per round.  After 50 rounds, rows that are
    still together share 50 bytes, and the least document id among them tells
@@ -29,6 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postflow.llm.blocks import in_blocks, packed, split, unpack
 from postflow.llm.flat import chunks, gather_slices, join_texts, mix, slice_hashes
@@ -231,7 +232,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         flags = np.concatenate(unpack(answers.sort_by("bucket").column("flags"), np.uint8))
         bucket = np.repeat(np.arange(buckets), np.diff(bounds))
         order = np.argsort(which)
-        sent = np.zeros(len(which), bool)
         known, asked = [], []
         for first, ids, data, offsets in parts(rows):
             s = stretches(data, offsets, length)
@@ -239,10 +239,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
             row, place = first + s["text"], s["start"] - offsets[s["text"]]
             whole = (flags[at] & COPIED > 0) | (ids[s["text"]] > owner[at])
             known.append((row[whole], place[whole], s["size"][whole]))
-            once = np.zeros(len(at), bool)
-            once[np.unique(at, return_index=True)[1]] = True
-            open_ = np.flatnonzero((flags[at] == MIXED) & ~whole & once & ~sent[at])
-            sent[at[open_]] = True
+            open_ = np.flatnonzero((flags[at] == MIXED) & ~whole)
             sizes = s["size"][open_] + length - 1
             text, cuts = gather_slices(data, s["start"][open_], sizes)
             asked.append((bucket[at[open_]], row[open_], place[open_], sizes, ids[s["text"]][open_], text, cuts))
@@ -318,7 +315,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         finish, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def as_text(kept: pd.Series) -> pd.Series:
     """Kept bytes as text; a character that lost some of its bytes goes as a whole."""
     return kept.map(lambda raw: None if raw is None else bytes(raw).decode("utf-8", "ignore"))
