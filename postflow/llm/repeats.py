@@ -41,7 +41,7 @@ NO_ID = np.iinfo(np.int64).max
 COPIED, MIXED = 1, 2
 FOUND = pa.schema([("block", pa.int32()), ("row", pa.binary()), ("place", pa.binary()), ("size", pa.binary())])
 SHOWN = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), *list(FOUND)[1:],
-                   ("owner", pa.binary()), ("texts", pa.binary())])
+                   ("owner", pa.binary()), ("texts", pa.binary()), ("number", pa.binary())])
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -240,26 +240,35 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
             whole = (flags[at] & COPIED > 0) | (ids[s["text"]] > owner[at])
             known.append((row[whole], place[whole], s["size"][whole]))
             open_ = np.flatnonzero((flags[at] == MIXED) & ~whole)
-            sizes = s["size"][open_] + length - 1
-            text, cuts = gather_slices(data, s["start"][open_], sizes)
-            asked.append((bucket[at[open_]], row[open_], place[open_], sizes, ids[s["text"]][open_], text, cuts))
+            # A text that a document has many times is sent once, with all its places.
+            own, first_at, number = np.unique(at[open_], return_index=True, return_inverse=True)
+            one = open_[first_at]
+            sizes = s["size"][one] + length - 1
+            text, cuts = gather_slices(data, s["start"][one], sizes)
+            asked.append((bucket[own], sizes, ids[s["text"]][one], text, cuts, number, row[open_], place[open_]))
         block = rows.column("block")[0].as_py()
         row, place, size = (np.concatenate(x) for x in zip(*known))
         out = [{"block": block, "bucket": buckets + block, "row": packed(row), "place": packed(place), "size": packed(size)}]
         for b in range(buckets):
-            picked = [(np.flatnonzero(x[0] == b), x) for x in asked]
-            if any(len(i) for i, _ in picked):
-                text = np.concatenate([gather_slices(x[5], x[6][:-1][i], x[3][i])[0] for i, x in picked])
-                row, place, size, owner_ = (np.concatenate([x[k][i] for i, x in picked]) for k in (1, 2, 3, 4))
-                out.append({"block": block, "bucket": b, "row": packed(row), "place": packed(place),
-                            "size": packed(size), "owner": packed(owner_), "texts": packed(text)})
+            texts, places, sent = [], [], 0
+            for of_bucket, sizes, owners, text, cuts, number, row, place in asked:
+                i, j = np.flatnonzero(of_bucket == b), np.flatnonzero(of_bucket[number] == b)
+                texts.append((sizes[i], owners[i], gather_slices(text, cuts[:-1][i], sizes[i])[0]))
+                places.append((sent + np.searchsorted(i, number[j]), row[j], place[j]))
+                sent += len(i)
+            if sent:
+                size, owners, text = (packed(np.concatenate(x)) for x in zip(*texts))
+                number, row, place = (packed(np.concatenate(x)) for x in zip(*places))
+                out.append({"block": block, "bucket": b, "row": row, "place": place, "size": size,
+                            "owner": owners, "texts": text, "number": number})
         return pa.Table.from_pylist(out, SHOWN)
 
     def compare(rows: pa.Table) -> pa.Table:
         """Strings that a bucket's texts repeat; what a block already knows, under a number of its own, passes through."""
         if rows.column("bucket")[0].as_py() >= buckets:
             return rows.select(FOUND.names)
-        row, place, size, owner = (unpack(rows.column(c), np.int64) for c in ("row", "place", "size", "owner"))
+        row, place, size, owner, number = (
+            unpack(rows.column(c), np.int64) for c in ("row", "place", "size", "owner", "number"))
         texts = unpack(rows.column("texts"), np.uint8)
         sizes = np.concatenate(size)
         found = repeated_strings(np.concatenate(texts), sizes, np.concatenate(owner), length)
@@ -270,8 +279,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         runs = np.flatnonzero(change)
         start, run = runs[:-1][found[runs[:-1]]], np.diff(runs)[found[runs[:-1]]]
         text = np.searchsorted(offsets, start, "right") - 1
-        sender = np.repeat(np.arange(len(size)), [len(x) for x in size])[text]
-        row, place = np.concatenate(row)[text], np.concatenate(place)[text] + start - offsets[text]
+        # Every place of a text gets the text's runs.
+        sender = np.repeat(np.arange(len(row)), [len(x) for x in row])
+        sent_before = np.concatenate([[0], np.cumsum([len(x) for x in size])])[:-1]
+        which = np.concatenate(number) + sent_before[sender]
+        from_ = np.searchsorted(text, which, "left")
+        runs_of = np.searchsorted(text, which, "right") - from_
+        at = np.repeat(np.arange(len(which)), runs_of)
+        picked = np.arange(len(at)) + np.repeat(from_ - np.cumsum(runs_of) + runs_of, runs_of)
+        row, place = np.concatenate(row)[at], np.concatenate(place)[at] + (start - offsets[text])[picked]
+        run, sender = run[picked], sender[at]
         return pa.Table.from_pylist([
             {"block": block, "row": packed(row[sender == i]), "place": packed(place[sender == i]),
              "size": packed(run[sender == i])}
@@ -308,7 +325,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         "bucket").applyInArrow(answer, "block int, bucket int, flags binary")
     # One plan without a cut: the shuffle that deals out the texts serves all three readers.
     found = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        show, "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary"
+        show, "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary, number binary"
     ).groupBy("bucket").applyInArrow(compare, "block int, row binary, place binary, size binary")
     carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
