@@ -74,24 +74,39 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits; one to one."""
     h = h ^ (h >> np.uint64(32))
-    h = h * np.uint64(0xD6E8FEB86659FD93)
+    h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
 
 
-def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the hashes of any slices of ``data`` are derived from."""
+    power, inverse = _powers(1 << max(16, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    return sums, inverse
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                 running: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """64-bit hashes of ``data[start:end]`` for many slices, from one running sum.
 
     Equal slices have equal hashes everywhere, in any batch or process.
     """
-    size = 1 << max(16, int(len(data)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    sums, inverse = running or running_sums(data)
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(running: tuple[np.ndarray, np.ndarray], size: int) -> np.ndarray:
+    """The ``slice_hashes`` of all slices of one size, in order."""
+    sums, inverse = running
+    h = sums[size:] - sums[:-size]
+    h *= inverse[: len(h)]
+    h += np.uint64(size)
+    return mix(h)
+
+
 def gather_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slices' bytes one after another, and the start of each among them."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])

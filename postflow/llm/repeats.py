@@ -12,7 +12,7 @@ sorted:
 3. Where one mark has different stretches, these partly overlap.  The texts of
    the earliest document with each go to the mark's bucket.  There, shards of texts are turned into
    Burrows-Wheeler transforms (BWT), which are merged by refining how their rows
-   interleave, one character deeper per round.  After 50 rounds, rows that are
+   interleave, two characters deeper per round.  After 25 rounds, rows that are
    still together share 50 bytes, and the least document id among them tells
    for each which strings are repeats.
 
@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from postflow.llm.blocks import in_blocks, packed, split, unpack
-from postflow.llm.flat import chunks, gather_slices, join_texts, mix, slice_hashes
+from postflow.llm.flat import chunks, gather_slices, join_texts, mix, running_sums, slice_hashes, window_hashes
 from postflow.llm.session import prepare, table
 
 PART = 24
 SHARD_BYTES = 1 << 19
+PIECE_BYTES = 1 << 18  # arrays over a piece stay in a core's cache
 NO_ID = np.iinfo(np.int64).max
 COPIED, MIXED = 1, 2
 FOUND = pa.schema([("block", pa.int32()), ("row", pa.binary()), ("place", pa.binary()), ("size", pa.binary())])
@@ -50,7 +51,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     none = np.zeros(0, np.int64)
     if n < length + 1:
         return {"text": none, "start": none, "size": none, "mark": none.view(np.uint64), "hash": none.view(np.uint64)}
-    least = slice_hashes(data, np.arange(n - PART + 1), np.arange(PART, n + 1))
+    running = running_sums(data)
+    least = window_hashes(running, PART)
     width, span = length - PART + 1, 1
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
@@ -71,18 +73,18 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     start, size = bounds[:-1], np.diff(bounds)
     start, size = start[inside[start]], size[inside[start]]
     return {"text": np.searchsorted(offsets, start, "right") - 1, "start": start, "size": size,
-            "mark": least[start], "hash": slice_hashes(data, start, start + size + length - 1)}
+            "mark": least[start], "hash": slice_hashes(data, start, start + size + length - 1, running)}
 
 
 class Bwt:
-    """A collection of texts as its transform: for every suffix in order, the byte before it and its place.
+    """A collection of texts as its transform: for every suffix in order, the byte before it, the two before it, and its place.
 
-    Bytes are shifted by one; 0 ends each text.  ``depth`` characters decide the
-    order, ties keep the order of places.
+    Bytes are shifted by one, which UTF-8 leaves room for; 0 ends each text.
+    ``depth`` characters decide the order, ties keep the order of places.
     """
 
-    def __init__(self, before: np.ndarray, place: np.ndarray):
-        self.before, self.place = before, place
+    def __init__(self, before: np.ndarray, before_two: np.ndarray, place: np.ndarray):
+        self.before, self.before_two, self.place = before, before_two, place
 
     @classmethod
     def of(cls, symbols: np.ndarray, first_place: int, depth: int) -> Bwt:
@@ -92,7 +94,7 @@ class Bwt:
         name, ended = np.zeros(n, np.uint64), np.zeros(n, bool)
         for i in range(7):
             here = np.zeros(n, np.uint64)
-            here[: n - i] = symbols[i:]
+            here[: max(0, n - i)] = symbols[i:]
             here[ended] = 0
             name = name << np.uint64(9) | here
             ended |= here == 0
@@ -106,44 +108,46 @@ class Bwt:
             _, rank = np.unique(rank * (n + 1) + after, return_inverse=True)
             reach *= 2
         order = np.argsort(rank, kind="stable")
-        return cls(np.concatenate([[0], symbols[:-1]])[order].astype(np.uint16), order + first_place)
+        # The first of two is the high byte; after an end, the second doesn't count.
+        last, first = np.roll(symbols, 1), np.roll(symbols, 2)
+        pair = np.where(first == 0, 0, first << np.uint16(8) | last).astype(np.uint16)
+        return cls(last[order], pair[order], order + first_place)
 
     @staticmethod
-    def merge(parts: list[Bwt], depth: int) -> tuple[Bwt, np.ndarray]:
-        """All parts as one transform, and for its rows whether they share ``depth`` characters with the row before.
-
-        ``source`` says from which part each row comes.  In round d it is right
-        for the first d characters: going through the rows in order and dealing
-        each one's preceding byte out by value gives the order one character
-        deeper (Holt and McMillan's interleave).  Rows that fall apart in a round
-        differ at that depth, which yields the common prefixes.
+    def merge(parts: list[Bwt], depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all parts' suffixes in one order, and for each whether it shares ``depth`` characters with the one before.
+
+        ``source`` says from which part each row comes.  When it is right for
+        the first d characters, going through the rows in order and dealing
+        them out by the two bytes before each gives the order for d + 2
+        (Holt and McMillan's interleave, two steps at once).  Rows that fall
+        apart in a round differ at that depth, which yields the common prefixes.
         """
         sizes = [len(p.before) for p in parts]
         n = sum(sizes)
-        before = np.concatenate([p.before for p in parts])
-        source = np.repeat(np.arange(len(parts), dtype=np.int16), sizes)
+        one, two = (np.concatenate([getattr(p, c) for p in parts]) for c in ("before", "before_two"))
+        source = np.repeat(np.arange(len(parts), dtype=np.uint8 if len(parts) < 256 else np.int64), sizes)
         group = np.zeros(n, np.int32)  # rows that are equal so far
-        for _ in range(depth):
+        symbol = np.empty(n, np.uint16)
+        new = np.ones(n, bool)
+        for before in [one] * (depth % 2) + [two] * (depth // 2):
             # The k-th row of a part stays its k-th row: only the interleave changes.
-            row = np.empty(n, np.int64)
-            row[np.argsort(source, kind="stable")] = np.arange(n)
-            symbol = before[row]
+            symbol[np.argsort(source, kind="stable")] = before
             order = np.argsort(symbol, kind="stable")
             dealt_symbol, dealt_group = symbol[order], group[order]
             # All ends are equal: what follows them belongs to another text.
-            new = np.ones(n, bool)
-            new[1:] = (dealt_symbol[1:] != dealt_symbol[:-1]) | (
-                (dealt_group[1:] != dealt_group[:-1]) & (dealt_symbol[1:] != 0))
-            named = np.cumsum(new, dtype=np.int32) - 1
-            new_source = source[order]
-            if (named == group).all() and (new_source == source).all():
-                break
-            source, group = new_source, named
-        row = np.empty(n, np.int64)
-        row[np.argsort(source, kind="stable")] = np.arange(n)
+            np.not_equal(dealt_group[1:], dealt_group[:-1], out=new[1:])
+            if before is two:
+                new[1:] &= dealt_symbol[1:] & 255 != 0
+            else:
+                new[1:] &= dealt_symbol[1:] != 0
+            new[1:] |= dealt_symbol[1:] != dealt_symbol[:-1]
+            source, group = source[order], np.cumsum(new, dtype=np.int32)
+        place = np.empty(n, np.int64)
+        place[np.argsort(source, kind="stable")] = np.concatenate([p.place for p in parts])
         together = np.zeros(n, bool)
         together[1:] = group[1:] == group[:-1]
-        return Bwt(before[row], np.concatenate([p.place for p in parts])[row]), together
+        return place, together
 
 
 def repeated_strings(texts: np.ndarray, sizes: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -157,14 +161,14 @@ def repeated_strings(texts: np.ndarray, sizes: np.ndarray, owner: np.ndarray, le
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_BYTES, "right")) - 1)
         parts.append(Bwt.of(symbols[bounds[first]: bounds[last]], int(bounds[first]), length))
         first = last
-    merged, together = Bwt.merge(parts, length)
+    place, together = Bwt.merge(parts, length)
     text = np.repeat(np.arange(n), sizes + 1)
     whole = bounds[text + 1] - 1 - np.arange(len(symbols)) >= length
     heads = np.flatnonzero(~together)
-    own = owner[text[merged.place]]
+    own = owner[text[place]]
     least = np.repeat(np.minimum.reduceat(own, heads), np.diff(np.append(heads, len(own))))
     found = np.zeros(len(symbols), bool)
-    found[merged.place] = least < own
+    found[place] = least < own
     return (found & whole)[symbols > 0]
 
 
@@ -184,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         """Pieces of a block in order: number of the first row, ids, bytes and offsets."""
         first = 0
         for batch in chunks(iter(ordered(rows).select(["doc_id", "text"]).combine_chunks().to_batches()), "text",
-                            2 << 20):
+                            PIECE_BYTES):
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             yield first, ids, *join_texts(batch.column("text"))
             first += batch.num_rows
@@ -195,10 +199,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     def identity(s: dict[str, np.ndarray]) -> np.ndarray:
         return mix(s["mark"] + mix(s["hash"]))
 
-    def distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def with_stretches(rows: pa.Table) -> list[tuple]:
+        return [(first, ids, data, offsets, stretches(data, offsets, length)) for first, ids, data, offsets in parts(rows)]
+
+    def distinct(pieces: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A block's distinct stretches by bucket: identity, mark, the least id that has it; and the buckets' bounds."""
-        found = [(identity(s), s["mark"], ids[s["text"]])
-                 for _, ids, data, offsets in parts(rows) for s in [stretches(data, offsets, length)]]
+        found = [(identity(s), s["mark"], ids[s["text"]]) for _, ids, _, _, s in pieces]
         which, mark, owner = (np.concatenate(x) for x in zip(*found))
         which, first = np.unique(which, return_index=True)  # rows come by id, so the first has the least
         bucket = split(mix(mark[first]), buckets)
@@ -206,12 +212,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         return which[order], mark[first][order], owner[first][order], np.searchsorted(bucket[order], np.arange(buckets + 1))
 
     def ask(rows: pa.Table) -> pa.Table:
-        which, mark, _, bounds = distinct(rows)
-        block = rows.column("block")[0].as_py()
+        which, mark, _, bounds = distinct(with_stretches(rows))
+        used = np.flatnonzero(np.diff(bounds))
+        cuts = list(zip(bounds[used], bounds[used + 1]))
         return pa.table({
-            "block": pa.array([block] * buckets, pa.int32()), "bucket": pa.array(range(buckets), pa.int32()),
-            "which": [packed(which[a:b]) for a, b in zip(bounds, bounds[1:])],
-            "mark": [packed(mark[a:b].astype(np.uint32)) for a, b in zip(bounds, bounds[1:])],
+            "block": pa.array([rows.column("block")[0].as_py()] * len(used), pa.int32()),
+            "bucket": pa.array(used, pa.int32()),
+            "which": pa.array([packed(which[a:b]) for a, b in cuts], pa.binary()),
+            "mark": pa.array([packed(mark[a:b].astype(np.uint32)) for a, b in cuts], pa.binary()),
         })
 
     def answer(rows: pa.Table) -> pa.Table:
@@ -228,13 +236,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
 
     def show(rows: pa.Table, answers: pa.Table) -> pa.Table:
         """What a block knows of its repeats, and the texts of stretches that buckets must compare."""
-        which, _, owner, bounds = distinct(rows)
-        flags = np.concatenate(unpack(answers.sort_by("bucket").column("flags"), np.uint8))
+        pieces = with_stretches(rows)
+        which, _, owner, bounds = distinct(pieces)
+        flags = np.concatenate([np.zeros(0, np.uint8), *unpack(answers.sort_by("bucket").column("flags"), np.uint8)])
         bucket = np.repeat(np.arange(buckets), np.diff(bounds))
         order = np.argsort(which)
-        known, asked = [], []
-        for first, ids, data, offsets in parts(rows):
-            s = stretches(data, offsets, length)
+        known, asked, sent = [], [], 0
+        for first, ids, data, offsets, s in pieces:
             at = order[np.searchsorted(which, identity(s), sorter=order)]
             row, place = first + s["text"], s["start"] - offsets[s["text"]]
             whole = (flags[at] & COPIED > 0) | (ids[s["text"]] > owner[at])
@@ -244,23 +252,27 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
             own, first_at, number = np.unique(at[open_], return_index=True, return_inverse=True)
             one = open_[first_at]
             sizes = s["size"][one] + length - 1
-            text, cuts = gather_slices(data, s["start"][one], sizes)
-            asked.append((bucket[own], sizes, ids[s["text"]][one], text, cuts, number, row[open_], place[open_]))
+            asked.append((bucket[own], sizes, ids[s["text"]][one], gather_slices(data, s["start"][one], sizes)[0],
+                          number + sent, row[open_], place[open_]))
+            sent += len(one)
         block = rows.column("block")[0].as_py()
         row, place, size = (np.concatenate(x) for x in zip(*known))
         out = [{"block": block, "bucket": buckets + block, "row": packed(row), "place": packed(place), "size": packed(size)}]
-        for b in range(buckets):
-            texts, places, sent = [], [], 0
-            for of_bucket, sizes, owners, text, cuts, number, row, place in asked:
-                i, j = np.flatnonzero(of_bucket == b), np.flatnonzero(of_bucket[number] == b)
-                texts.append((sizes[i], owners[i], gather_slices(text, cuts[:-1][i], sizes[i])[0]))
-                places.append((sent + np.searchsorted(i, number[j]), row[j], place[j]))
-                sent += len(i)
-            if sent:
-                size, owners, text = (packed(np.concatenate(x)) for x in zip(*texts))
-                number, row, place = (packed(np.concatenate(x)) for x in zip(*places))
-                out.append({"block": block, "bucket": b, "row": row, "place": place, "size": size,
-                            "owner": owners, "texts": text, "number": number})
+        to, size, owner, text, number, row, place = (np.concatenate(x) for x in zip(*asked))
+        # Texts in the order of their buckets, and their places in the order of the texts.
+        order = np.argsort(to, kind="stable")
+        moved = np.empty(sent, np.int64)
+        moved[order] = np.arange(sent)
+        text, cuts = gather_slices(text, (np.cumsum(size) - size)[order], size[order])
+        to, size, owner, number = to[order], size[order], owner[order], moved[number]
+        order = np.argsort(number, kind="stable")
+        number, row, place = number[order], row[order], place[order]
+        used, first = np.unique(to, return_index=True)
+        for b, i, j in zip(used.tolist(), first, np.append(first[1:], sent)):
+            at = slice(*np.searchsorted(number, [i, j]))
+            out.append({"block": block, "bucket": b, "row": packed(row[at]), "place": packed(place[at]),
+                        "size": packed(size[i:j]), "owner": packed(owner[i:j]),
+                        "texts": packed(text[cuts[i]:cuts[j]]), "number": packed(number[at] - i)})
         return pa.Table.from_pylist(out, SHOWN)
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -288,11 +300,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         at = np.repeat(np.arange(len(which)), runs_of)
         picked = np.arange(len(at)) + np.repeat(from_ - np.cumsum(runs_of) + runs_of, runs_of)
         row, place = np.concatenate(row)[at], np.concatenate(place)[at] + (start - offsets[text])[picked]
-        run, sender = run[picked], sender[at]
+        run = run[picked]
+        cuts = np.searchsorted(sender[at], np.arange(len(rows) + 1))
         return pa.Table.from_pylist([
-            {"block": block, "row": packed(row[sender == i]), "place": packed(place[sender == i]),
-             "size": packed(run[sender == i])}
-            for i, block in enumerate(rows.column("block").to_pylist())], FOUND)
+            {"block": block, "row": packed(row[a:b]), "place": packed(place[a:b]), "size": packed(run[a:b])}
+            for block, a, b in zip(rows.column("block").to_pylist(), cuts, cuts[1:])], FOUND)
 
     def finish(rows: pa.Table, found: pa.Table) -> pa.Table:
         rows = ordered(rows)
