@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postflow.functions.records import encode_record
 from postflow.functions.text import contains_word
 from postflow.functions.time import format_wire_time, hour_key, parse_post_time
+from postflow.schemas import RECORD_FIELDS
 
 #: Columns of a flattened post record, in output order.
 FLAT_COLUMNS = [
@@ -52,12 +53,14 @@ def first_in_page(array: F.Column, field: str, value: F.Column) -> F.Column:
     return F.try_element_at(F.filter(array, lambda e: e.getField(field) == value), F.lit(1))
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat post records: each post with the first user of its own page whose
-    id equals the post's author_id (NULL author fields when none)."""
+    id equals the post's author_id (NULL author fields when none).  ``carry``
+    names columns of :func:`page_posts` to put before them."""
     posts = page_posts(pages)
     user = first_in_page(F.col("includes.users"), "id", F.col("post.author_id"))
     return posts.select(
+        *carry,
         "page_id",
         F.col("post.id").alias("tweet_id"),
         F.col("post.text").alias("text"),
@@ -80,6 +83,16 @@ def with_wire_line(flat: DataFrame) -> DataFrame:
     return flat.withColumn("value", encode_record())
 
 
+def latest_collected(pages: DataFrame) -> DataFrame:
+    """One landing record per post id: its copy in the page fetched last (then
+    the greatest page id), and there the first."""
+    flat = flatten_pages(pages, carry=("fetched_at", "position")).where(F.col("tweet_id").isNotNull())
+    record = F.struct(*[c for c in RECORD_FIELDS if c != "tweet_id"])
+    latest = F.max(F.struct("fetched_at", "page_id", (-F.col("position")).alias("_first"), record.alias("record")))
+    return flat.groupBy("tweet_id").agg(latest.alias("_l")).select("tweet_id", "_l.record.*").select(
+        *RECORD_FIELDS, *hour_key(F.col("created_at")))
+
+
 def search(flat: DataFrame, keyword: str, lang: str) -> DataFrame:
     """Posts in ``lang`` whose text has ``keyword`` as a whole word."""
     return flat.where((F.col("lang") == lang) & contains_word(F.col("text"), keyword))

@@ -42,14 +42,14 @@ def load_posts_literal(wh: Warehouse, landing: DataFrame, name: str = POSTS) ->
     return rows
 
 
-def _hour_digests(rows: DataFrame) -> DataFrame:
-    """Number of rows and an order-free digest of them per hour."""
+def _digests(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Number of rows and an order-free digest of them per partition."""
     digest = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))
-    return rows.groupBy(*HOUR_KEY).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
 
 
-def replace_dimension(wh: Warehouse, rows: DataFrame, name: str) -> None:
-    """Make table ``name`` hold exactly ``rows``.
+def replace_dimension(wh: Warehouse, rows: DataFrame, name: str, by: list[str] = HOUR_KEY) -> None:
+    """Make table ``name``, partitioned by the columns ``by``, hold exactly ``rows``.
 
     Only partitions whose rows differ from the stored ones are rewritten
     (dynamic overwrite); the files of the others stay.  Only when a stored partition has no row
@@ -57,11 +57,11 @@ def replace_dimension(wh: Warehouse, rows: DataFrame, name: str) -> None:
     rows) is the table rewritten as a whole.
     """
     qualified = wh.table(name)
-    stored_hours = wh.read(name).select(*HOUR_KEY).distinct()
-    vanished = stored_hours.exceptAll(rows.select(*HOUR_KEY).distinct())
+    stored = wh.read(name).select(*by).distinct()
+    vanished = stored.exceptAll(rows.select(*by).distinct())
     if vanished.isEmpty():
-        changed = _hour_digests(rows).join(_hour_digests(wh.read(name)), [*HOUR_KEY, "n", "digest"], "left_anti")
-        overwrite_touched_partitions(rows.join(changed.select(*HOUR_KEY), HOUR_KEY, "left_semi"), qualified)
+        changed = _digests(rows, by).join(_digests(wh.read(name), by), [*by, "n", "digest"], "left_anti")
+        overwrite_touched_partitions(rows.join(changed.select(*by), by, "left_semi"), qualified)
     else:
         overwrite_all_partitions(rows, qualified)
 
