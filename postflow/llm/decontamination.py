@@ -1,7 +1,8 @@
 """Finds benchmark items in documents, even with other numbers, names or units.
 
-Words become a template: numbers, names and units turn into typed
-placeholders, everything else is lower-cased without surrounding punctuation.
+Words become a template: numbers, names (any capitalised word) and units turn
+into typed placeholders, everything else is lower-cased without surrounding
+punctuation.
 Windows of five template words are joined by hash with those of the
 benchmark.  Along each alignment of a document with an item, the values behind
 the placeholders must correspond one to one: a question whose "12 apples" became
@@ -43,7 +44,6 @@ def _is(characters: bytes) -> np.ndarray:
 DIGIT = _is(b"0123456789")
 CAPITAL = _is(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SMALL = _is(b"abcdefghijklmnopqrstuvwxyz") | (np.arange(256) >= 128)
-SENTENCE_END = _is(b".!?:\"")
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -76,10 +76,9 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
     number = digits[tail] > digits[head]
     units = _unit_hashes()
     unit = units[np.minimum(np.searchsorted(units, value), len(units) - 1)] == value
-    opens = np.ones(n, bool)
-    opens[1:] = SENTENCE_END[data[ends[:-1] - 1]] | (data[starts[1:] - 1] == 10)
-    opens[first_word[:-1][first_word[:-1] < n]] = True
-    name = CAPITAL[data[head]] & SMALL[data[np.minimum(head + 1, len(data) - 1)]] & ~opens & ~number
+    # Whether a capitalised word that opens a sentence is a name can't be told; as
+    # placeholders, "Then" must correspond to "Then" as "Alice" does to "Bob".
+    name = CAPITAL[data[head]] & SMALL[data[np.minimum(head + 1, len(data) - 1)]] & ~number
     slot = number | unit | name
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, value)))
 

@@ -97,6 +97,18 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(_docs(spark, []), benchmark).count() == 0
 
 
+def _leaks(spark, item, *texts):
+    """Which of the texts hold the item."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in find_leaks(_docs(spark, list(enumerate(texts))), benchmark).collect())
+
+
+def test_leaks_whose_sentences_start_with_names(spark):
+    item = "Alice has 12 apples. Alice gives 5 to Dan."
+    assert _leaks(spark, item, "Bob has 7 apples. Bob gives 3 to Carol.", "Bob has 7 apples.\nBob gives 3 to Carol.",
+                  "Bob has 7 apples. Carol gives 7 to Carol.") == [0, 1]
+
+
 def test_language_model_scores(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, rng.randrange(1, 80))) for i in range(60)] + [(100, None), (101, ""), (102, " A\n B "), (102, " A\n B ")]
