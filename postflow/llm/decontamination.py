@@ -3,9 +3,10 @@
 Words become a template: numbers, names (any capitalised word) and units turn
 into typed placeholders, everything else is lower-cased without surrounding
 punctuation.
-Windows of five template words are joined by hash with those of the
-benchmark.  Along each alignment of a document with an item, the values behind
-the placeholders must correspond one to one: a question whose "12 apples" became
+Windows of five words are joined by hash with those of the benchmark, both word
+for word and as templates.  Equal words always count.  Where only the templates
+are equal, the values behind the placeholders must correspond one to one along
+the alignment of the document with the item: a question whose "12 apples" became
 "7 apples" throughout is caught, a text that merely has numbers in the same
 places is not.
 """
@@ -16,14 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.flat import LOWER, chunks, join_texts, mix, slice_hashes, word_bounds
+from postflow.llm.quality_rules import let
 from postflow.llm.session import prepare, table
 
 WINDOW = 5
-#: With fewer ordinary words, a window is compared word for word instead of as a template.
+#: With fewer ordinary words, a window is only compared word for word, not as a template.
 LEAST_WORDS = 2
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons "
@@ -55,7 +57,9 @@ def _unit_hashes() -> np.ndarray:
 def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Windows of the texts: text, place (first word), hash, and the values behind placeholders.
 
-    ``maybe`` says by the first bits of a hash which windows are wanted.
+    Every window has a row for its words, without placeholders, and one for its
+    template if that differs.
+    ``maybe`` says by the first bits of a hash which rows are wanted.
     ``values`` has a row per window and a column per word, and ``is_slot``
     tells which of them count.
     """
@@ -92,17 +96,23 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
         return mix(total)
 
     slots = np.concatenate([[0], np.cumsum(slot)])
-    bare = slots[WINDOW:] - slots[:-WINDOW] > WINDOW - LEAST_WORDS
-    hashes = over_window(template)
-    if bare.any():
-        hashes[bare] = over_window(value)[bare]
-    wanted = text[:count] == text[WINDOW - 1:]
-    if maybe is not None:
-        wanted &= maybe[hashes >> np.uint64(64 - FILTER_BITS)]
-    at = np.flatnonzero(wanted)
+    n_slots = slots[WINDOW:] - slots[:-WINDOW]
+    whole = text[:count] == text[WINDOW - 1:]
+
+    def rows(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if maybe is not None:
+            wanted = wanted & maybe[hashes >> np.uint64(64 - FILTER_BITS)]
+        at = np.flatnonzero(wanted)
+        return at, hashes[at]
+
+    exact, exact_hash = rows(over_window(value), whole)
+    alike, alike_hash = rows(over_window(template), whole & (n_slots > 0) & (n_slots <= WINDOW - LEAST_WORDS))
+    at = np.concatenate([exact, alike])
     words = at[:, None] + np.arange(WINDOW)
-    return {"text": text[at], "place": at - first_word[text[at]], "hash": hashes[at].view(np.int64),
-            "values": value[words].view(np.int64), "is_slot": slot[words] & ~bare[at, None]}
+    is_template = np.arange(len(at)) >= len(exact)
+    return {"text": text[at], "place": at - first_word[text[at]],
+            "hash": np.concatenate([exact_hash, alike_hash]).view(np.int64),
+            "values": value[words].view(np.int64), "is_slot": slot[words] & is_template[:, None]}
 
 
 def _windows(rows: DataFrame, key: str, maybe: np.ndarray | None = None) -> DataFrame:
@@ -121,12 +131,27 @@ def _windows(rows: DataFrame, key: str, maybe: np.ndarray | None = None) -> Data
     return rows.select(key, "text").mapInArrow(find, f"{key} {kind}, place long, hash long, slots array<long>")
 
 
+def _consistent_places(windows: Column) -> Column:
+    """Places of the windows of an alignment whose values all correspond one to one."""
+
+    def repeated(values: Column) -> Column:
+        return let(F.array_sort(values), lambda v: F.filter(v, lambda x, i: x == F.get(v, i - 1)))
+
+    def places(twice: Column) -> Column:
+        good = F.filter(windows, lambda w: ~F.arrays_overlap(w["pairs"]["item"], twice["item"])
+                        & ~F.arrays_overlap(w["pairs"]["doc"], twice["doc"]))
+        return F.transform(good, lambda w: w["place"])
+
+    pairs = F.array_distinct(F.flatten(F.transform(windows, lambda w: w["pairs"])))
+    return let(let(pairs, lambda p: F.struct(repeated(p["item"]).alias("item"), repeated(p["doc"]).alias("doc"))), places)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """doc_id, item_id, n_windows, n_found and coverage for every document that holds an item.
 
     A document holds an item if it has at least ``coverage`` of the item's
-    windows, counting only alignments whose placeholder values correspond one
-    to one.  Items with equal texts count as one, under their smallest
+    windows.  Windows with the same words always count, those with changed
+    values unless a value contradicts others of the alignment.  Items with equal texts count as one, under their smallest
     item_id.  Items of fewer than five words are too short to tell and never
     match.  NULL and empty texts have no windows; rows that share a doc_id are
     one document.  Other columns are ignored.
@@ -137,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     prepare(docs.sparkSession)
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     wanted = _windows(items, "item_id").checkpoint()
-    sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    sizes = wanted.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
     bits = wanted.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[bits.to_numpy(np.int64)] = True
@@ -147,13 +172,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     met = seen.alias("d").join(wanted.alias("w"), "hash").select(
         "doc_id", "item_id", F.col("w.place").alias("place"),
         (F.col("d.place") - F.col("w.place")).alias("shift"), pairs.alias("pairs"))
-    # An alignment has a row per window of the item at most, so these lists stay short.
-    aligned = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("place").alias("places"),
-        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item")))) & (
-        F.size("pairs") == F.size(F.array_distinct(F.col("pairs.doc"))))
-    found = aligned.where(one_to_one).groupBy("doc_id", "item_id").agg(
+    # An alignment has two rows per window of the item at most, so these lists stay short.
+    aligned = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "pairs")).alias("windows"))
+    found = aligned.select("doc_id", "item_id", _consistent_places(F.col("windows")).alias("places")).groupBy(
+        "doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_found"))
     return found.join(sizes, "item_id").withColumn("coverage", F.col("n_found") / F.col("n_windows")).where(
         F.col("coverage") >= coverage).select("doc_id", "item_id", "n_windows", "n_found", "coverage")

@@ -109,6 +109,14 @@ def test_leaks_whose_sentences_start_with_names(spark):
                   "Bob has 7 apples. Carol gives 7 to Carol.") == [0, 1]
 
 
+def test_leaks_with_one_inconsistent_value(spark):
+    words = _text(random.Random(8), 60).split()
+    words[10] = words[40] = "12"
+    item = " ".join(words)
+    words[40] = "13"
+    assert _leaks(spark, item, " ".join(words), item.upper(), " ".join(words[:30])) == [0, 1]
+
+
 def test_language_model_scores(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, rng.randrange(1, 80))) for i in range(60)] + [(100, None), (101, ""), (102, " A\n B "), (102, " A\n B ")]
