@@ -2,13 +2,16 @@
 
 Words become a template: numbers, names (any capitalised word) and units turn
 into typed placeholders, everything else is lower-cased without surrounding
-punctuation.
-Windows of five words are joined by hash with those of the benchmark, both word
-for word and as templates.  Equal words always count.  Where only the templates
+punctuation.  Windows of five words are joined by hash with those of the
+benchmark, both word for word and as templates.  Equal words always count.  Where only the templates
 are equal, the values behind the placeholders must correspond one to one along
 the alignment of the document with the item: a question whose "12 apples" became
 "7 apples" throughout is caught, a text that merely has numbers in the same
 places is not.
+
+Templates that are nearly all placeholders, such as "7 km minus 3 km", are too
+common to find items by.  They are only compared where other windows have
+aligned a document with an item.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from postflow.llm.quality_rules import let
 from postflow.llm.session import prepare, table
 
 WINDOW = 5
-#: With fewer ordinary words, a window is only compared word for word, not as a template.
+#: With fewer ordinary words, a template is loose: it confirms an alignment but can't find one.
 LEAST_WORDS = 2
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons "
@@ -58,7 +61,7 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
     """Windows of the texts: text, place (first word), hash, and the values behind placeholders.
 
     Every window has a row for its words, without placeholders, and one for its
-    template if that differs.
+    template if that differs; ``loose`` marks templates of few ordinary words.
     ``maybe`` says by the first bits of a hash which rows are wanted.
     ``values`` has a row per window and a column per word, and ``is_slot``
     tells which of them count.
@@ -69,8 +72,8 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
     n = len(starts)
     if n < WINDOW:
         none = np.zeros(0, np.int64)
-        return {"text": none, "place": none, "hash": none, "values": np.zeros((0, WINDOW), np.int64),
-                "is_slot": np.zeros((0, WINDOW), bool)}
+        return {"text": none, "place": none, "hash": none, "loose": np.zeros(0, bool),
+                "values": np.zeros((0, WINDOW), np.int64), "is_slot": np.zeros((0, WINDOW), bool)}
     head, tail = starts.copy(), ends.copy()
     for _ in range(4):
         head += PUNCTUATION[data[head]] & (head < tail - 1)
@@ -106,17 +109,18 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
         return at, hashes[at]
 
     exact, exact_hash = rows(over_window(value), whole)
-    alike, alike_hash = rows(over_window(template), whole & (n_slots > 0) & (n_slots <= WINDOW - LEAST_WORDS))
+    alike, alike_hash = rows(over_window(template), whole & (n_slots > 0))
     at = np.concatenate([exact, alike])
     words = at[:, None] + np.arange(WINDOW)
     is_template = np.arange(len(at)) >= len(exact)
     return {"text": text[at], "place": at - first_word[text[at]],
             "hash": np.concatenate([exact_hash, alike_hash]).view(np.int64),
+            "loose": is_template & (n_slots[at] > WINDOW - LEAST_WORDS),
             "values": value[words].view(np.int64), "is_slot": slot[words] & is_template[:, None]}
 
 
 def _windows(rows: DataFrame, key: str, maybe: np.ndarray | None = None) -> DataFrame:
-    """key, place, hash and slots of the windows of ``rows``."""
+    """key, place, hash, loose and slots of the windows of ``rows``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -124,11 +128,12 @@ def _windows(rows: DataFrame, key: str, maybe: np.ndarray | None = None) -> Data
             ends = np.concatenate([[0], np.cumsum(w["is_slot"].sum(axis=1))]).astype(np.int32)
             slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(w["values"][w["is_slot"]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key).take(pa.array(w["text"])), pa.array(w["place"]), pa.array(w["hash"]), slots],
-                [key, "place", "hash", "slots"])
+                [batch.column(key).take(pa.array(w["text"])), pa.array(w["place"]), pa.array(w["hash"]),
+                 pa.array(w["loose"]), slots],
+                [key, "place", "hash", "loose", "slots"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, "text").mapInArrow(find, f"{key} {kind}, place long, hash long, slots array<long>")
+    return rows.select(key, "text").mapInArrow(find, f"{key} {kind}, place long, hash long, loose boolean, slots array<long>")
 
 
 def _consistent_places(windows: Column) -> Column:
@@ -146,6 +151,12 @@ def _consistent_places(windows: Column) -> Column:
     return let(let(pairs, lambda p: F.struct(repeated(p["item"]).alias("item"), repeated(p["doc"]).alias("doc"))), places)
 
 
+def _n_places(aligned: DataFrame) -> DataFrame:
+    """n_found: how many windows of an item the alignments with a document have in ``places`` together."""
+    return aligned.groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_found"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """doc_id, item_id, n_windows, n_found and coverage for every document that holds an item.
 
@@ -162,21 +173,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     prepare(docs.sparkSession)
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     wanted = _windows(items, "item_id").checkpoint()
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
+    sizes = wanted.groupBy("item_id").agg(
+        F.countDistinct("place").alias("n_windows"), F.count_if("loose").alias("n_loose"))
     bits = wanted.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[bits.to_numpy(np.int64)] = True
 
-    seen = _windows(docs, "doc_id", maybe)
-    pairs = F.arrays_zip(F.col("w.slots").alias("item"), F.col("d.slots").alias("doc"))
-    met = seen.alias("d").join(wanted.alias("w"), "hash").select(
-        "doc_id", "item_id", F.col("w.place").alias("place"),
-        (F.col("d.place") - F.col("w.place")).alias("shift"), pairs.alias("pairs"))
+    seen = _windows(docs, "doc_id", maybe).checkpoint()
+    window = F.struct(F.col("w.place").alias("place"), F.arrays_zip(
+        F.col("w.slots").alias("item"), F.col("d.slots").alias("doc")).alias("pairs"))
+    met = seen.where("NOT loose").alias("d").join(wanted.where("NOT loose").alias("w"), "hash").select(
+        "doc_id", "item_id", (F.col("d.place") - F.col("w.place")).alias("shift"), window.alias("window"))
     # An alignment has two rows per window of the item at most, so these lists stay short.
-    aligned = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "pairs")).alias("windows"))
-    found = aligned.select("doc_id", "item_id", _consistent_places(F.col("windows")).alias("places")).groupBy(
-        "doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_found"))
+    aligned = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("window").alias("windows")).checkpoint()
+
+    # Loose windows matter only to pairs that reach the coverage if all of them fit.
+    within_reach = _n_places(aligned.withColumn("places", F.col("windows.place"))).join(sizes, "item_id").where(
+        (F.col("n_found") + F.col("n_loose")) / F.col("n_windows") >= coverage).select(
+        F.col("doc_id").alias("_doc"), F.col("item_id").alias("_item"), "n_loose")
+    likely = aligned.join(within_reach, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("item_id") == F.col("_item")))
+    likely = likely.select("doc_id", "item_id", "shift", "windows", "n_loose").checkpoint()
+    places = likely.where("n_loose > 0").select("doc_id", "item_id", "shift").join(
+        wanted.where("loose").select("item_id", "place", "hash", "slots"), "item_id").alias("w")
+    confirmed = places.join(
+        seen.where("loose").alias("d"),
+        F.col("w.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("w.hash") == F.col("d.hash"))
+        & (F.col("w.place") + F.col("w.shift") == F.col("d.place")),
+    ).select("w.doc_id", "item_id", "shift", F.array(window).alias("windows"))
+    complete = likely.drop("n_loose").unionByName(confirmed).groupBy("doc_id", "item_id", "shift").agg(
+        F.flatten(F.collect_list("windows")).alias("windows"))
+    found = _n_places(complete.withColumn("places", _consistent_places(F.col("windows"))))
     return found.join(sizes, "item_id").withColumn("coverage", F.col("n_found") / F.col("n_windows")).where(
         F.col("coverage") >= coverage).select("doc_id", "item_id", "n_windows", "n_found", "coverage")
 

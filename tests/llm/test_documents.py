@@ -117,6 +117,12 @@ def test_leaks_with_one_inconsistent_value(spark):
     assert _leaks(spark, item, " ".join(words), item.upper(), " ".join(words[:30])) == [0, 1]
 
 
+def test_leaks_dense_in_numbers_and_units(spark):
+    item = "What is 12 km plus 7 km minus 3 km in miles?"
+    assert _leaks(spark, item, "What is 15 km plus 8 km minus 4 km in miles?", "So: What is 9 m plus 5 m minus 2 m in yards?",
+                  "7 km 8 km 9 km 10 km 11 km 12 km", "What is 15 km plus 15 km minus 15 km in miles?") == [0, 1]
+
+
 def test_language_model_scores(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, rng.randrange(1, 80))) for i in range(60)] + [(100, None), (101, ""), (102, " A\n B "), (102, " A\n B ")]
