@@ -5,6 +5,8 @@ source, the minimum covariance determinant (MCD) method estimates where
 ordinary texts lie: it looks for the share of texts whose covariance matrix
 has the smallest determinant, so junk can't pull the estimate towards itself.
 A text is rejected if its Mahalanobis distance from that estimate is large.
+Few texts tell little about their kind, so each estimate leans on that of its
+language, the more the fewer texts it rests on.
 
 Everything runs as DataFrame expressions.  Texts are read once; the repeated
 steps only see a few numbers per document, and aggregate them before they are
@@ -98,23 +100,51 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i + 1)]
+
+
 def _moments(rows: DataFrame) -> DataFrame:
-    """Per population: means m<i> and the Cholesky factor l<i><j> of the covariance matrix."""
+    """Per population: number of rows n, means m<i> and covariances c<i><j>."""
     names = list(STATISTICS)
     sums = [F.avg(a).alias(f"m{i}") for i, a in enumerate(names)]
-    sums += [F.covar_pop(a, b).alias(f"c{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])]
-    out = rows.groupBy("population").agg(*sums)
     # The MCD share is free of outliers and so understates the spread; 1.6 makes
-    # up for it for normal data.  The floor keeps the matrix positive definite.
-    for i, floor in enumerate(STATISTICS.values()):
-        for j in range(i + 1):
-            value = 1.6 * F.col(f"c{i}{j}") + (floor**2 if i == j else 0.0)
+    # up for it for normal data.
+    sums += [(1.6 * F.covar_pop(names[i], names[j])).alias(f"c{i}{j}") for i, j in PAIRS]
+    return rows.groupBy("population").agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def _factors(moments: DataFrame) -> DataFrame:
+    """``moments`` with the Cholesky factor l<i><j> of the covariance matrix and the logarithm of its determinant."""
+    out = moments
+    # The floor keeps the matrix positive definite.
+    for j, floor in enumerate(STATISTICS.values()):
+        for i in range(j, len(STATISTICS)):
+            value = F.col(f"c{i}{j}") + (floor**2 if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    kept = ["population"] + [f"m{i}" for i in range(len(names))]
-    kept += [f"l{i}{j}" for i in range(len(names)) for j in range(i + 1)]
-    return out.select(*kept, sum(F.log(f"l{i}{i}") for i in range(len(names))).alias("log_det"))
+    return out.withColumn("log_det", sum(F.log(f"l{i}{i}") for i in range(len(STATISTICS))))
+
+
+def _lean_on_language(moments: DataFrame, weight: float) -> DataFrame:
+    """Moments of the pairs of language and source, as if each had ``weight`` more texts from all of its language.
+
+    A language has a centre of its own however few texts it has, but borrows
+    ``weight`` texts' worth of spread from the average language.
+    """
+    level = F.size(F.from_json("population", "array<string>"))
+    languages, pairs = moments.where(level == 1), moments.where(level == 2)
+    typical = languages.agg(*((F.sum(F.col("n") * F.col(f"c{i}{j}")) / F.sum("n")).alias(f"t{i}{j}") for i, j in PAIRS))
+    own = F.col("n") / (F.col("n") + weight)
+    languages = languages.crossJoin(F.broadcast(typical)).select(
+        F.col("population").alias("language"), *(F.col(f"m{i}").alias(f"lm{i}") for i in range(len(STATISTICS))),
+        *((own * F.col(f"c{i}{j}") + (1 - own) * F.col(f"t{i}{j}")).alias(f"lc{i}{j}") for i, j in PAIRS))
+    language = F.to_json(F.array(F.get(F.from_json("population", "array<string>"), F.lit(0))))
+    apart = [F.col(f"m{i}") - F.col(f"lm{i}") for i in range(len(STATISTICS))]
+    return pairs.withColumn("language", language).join(languages, "language").select(
+        "population", *((own * F.col(f"m{i}") + (1 - own) * F.col(f"lm{i}")).alias(f"m{i}") for i in range(len(STATISTICS))),
+        *((own * F.col(f"c{i}{j}") + (1 - own) * F.col(f"lc{i}{j}") + own * (1 - own) * apart[i] * apart[j]
+           ).alias(f"c{i}{j}") for i, j in PAIRS))
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -135,27 +165,24 @@ def _core(rows: DataFrame, share: float) -> DataFrame:
     return rows.join(limits, "population").where("distance <= limit").drop("limit")
 
 
-def judge_texts(docs: DataFrame, share: float = 0.75, cutoff: float = 20.5, min_population: int = 200) -> DataFrame:
+def judge_texts(docs: DataFrame, share: float = 0.75, cutoff: float = 20.5, language_weight: float = 200) -> DataFrame:
     """doc_id, counts, base_failed, distance and kept for every row of ``docs``.
 
     ``base_failed`` marks texts with fewer than 50 words or with more than half
     of their words in repeated windows.  Other texts are kept if their squared
     distance is at most ``cutoff``, by default the 99.9 % quantile of normal
-    data (chi-square with five degrees of freedom).  Populations are pairs of language and
-    source (NULL is a value of its own); pairs with fewer than
-    ``min_population`` texts are judged together, since a covariance matrix
-    needs that many.  A NULL or empty text fails the base rules.  Repeated rows
-    give repeated rows; an empty table gives none.
+    data (chi-square with five degrees of freedom).  Every pair of language and
+    source (NULL is a value of its own) has its own estimate, in which all texts
+    of the language together count like ``language_weight`` further texts.  A
+    NULL or empty text fails the base rules.  Repeated rows give repeated rows;
+    an empty table gives none.
     """
     prepare(docs.sparkSession)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = text_statistics(docs).withColumn("base_failed", base_failed).checkpoint()
-    group = F.to_json(F.struct("lang", "source"))
-    large = stats.where("NOT base_failed").groupBy(group.alias("population")).count().where(
-        F.col("count") >= min_population).select("population", F.lit(True).alias("large"))
-    rows = stats.withColumn("population", group).join(large, "population", "left").withColumn(
-        "population", F.when(F.col("large"), F.col("population")).otherwise("others")).drop("large").checkpoint()
-    ordinary = rows.where("NOT base_failed").select("population", *STATISTICS)
+    rows = text_statistics(docs).withColumn("base_failed", base_failed).withColumn(
+        "population", F.to_json(F.array("lang", "source"))).checkpoint()
+    populations = F.array(F.to_json(F.array("lang")), "population")
+    ordinary = rows.where("NOT base_failed").select(F.explode(populations).alias("population"), *STATISTICS).checkpoint()
 
     # Start from the middle of each statistic, then concentrate: estimate from
     # the nearest share, measure again, until no determinant falls any more.
@@ -163,15 +190,18 @@ def judge_texts(docs: DataFrame, share: float = 0.75, cutoff: float = 20.5, min_
         *(F.percentile_approx(n, 0.5, 10000).alias(f"mid_{n}") for n in STATISTICS))
     start = sum(((F.col(n) - F.col(f"mid_{n}")) / s) ** 2 for n, s in STATISTICS.items())
     first = ordinary.join(middles, "population").select(*ordinary.columns, start.alias("distance"))
-    best = _moments(_core(first, share)).checkpoint()
+    best = _factors(_moments(_core(first, share))).checkpoint()
     while True:
-        new = _moments(_core(_distances(ordinary, best), share)).checkpoint()
+        new = _factors(_moments(_core(_distances(ordinary, best), share)))
+        # Ties can make a share larger and its determinant with it; the smallest one stays.
+        new = new.unionByName(best).groupBy("population").agg(
+            F.min_by(F.struct(*best.columns[1:]), "log_det").alias("least")).select("population", "least.*").checkpoint()
         fall = new.join(best.select("population", F.col("log_det").alias("before")), "population").agg(
             F.max(F.col("before") - F.col("log_det"))).first()[0]
         best = new
         if fall is None or fall < 0.01:
             break
-    judged = _distances(rows, best)
+    judged = _distances(rows, _factors(_lean_on_language(best, language_weight)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "distance")

@@ -149,3 +149,15 @@ def test_quality_counts_equal_brute_force_and_junk_goes(spark):
             len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again))
         assert r.base_failed == (len(found) < 50 or 100 * len(again) > 50 * len(found))
         assert r.kept == (not r.base_failed and i < 300)
+
+
+def test_few_texts_are_judged_by_their_own_language(spark):
+    rng = random.Random(6)
+    english = "the of and with other thing where which red green blue house".split()
+    german = "Verwaltungsgericht Zusammenarbeit Bundesregierung Wissenschaft Gesellschaft zwischen unterschiedlichen".split()
+    german += "Entwicklungen Rechtsprechung Geschwindigkeit verschiedene Universität".split()
+    rows = [(i, _prose(rng, english, 100), "en", "web") for i in range(150)]
+    rows += [(i, _prose(rng, german, 100), "de", "law" if i % 3 else "web") for i in range(200, 212)]
+    rows += [(300, " ".join(w + "*$%" for w in _prose(rng, english, 100).split()), "en", "small")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in judge_texts(df).where("NOT kept").collect()] == [300]
