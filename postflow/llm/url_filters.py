@@ -46,10 +46,9 @@ RULES = (
 )
 
 #: Hosts that are blocked where no rule fits: advertising, adult, gambling, pharmacy and spam sites.
-BLOCKED_HOSTS = (
-    "*ads-track*/**", "*doubleclick*/**", "*adult*/**", "*porn*/**", "*casino*/**", "*free-bets*/**",
-    "*cheap-pills*/**", "*spam-farm*/**",
-)
+BLOCKED_HOSTS = tuple(host + path for path in ("", "/**") for host in (
+    "*ads-track*", "*doubleclick*", "*adult*", "*porn*", "*casino*", "*free-bets*", "*cheap-pills*", "*spam-farm*",
+))
 
 
 class GlobAutomaton:

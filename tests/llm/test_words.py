@@ -90,6 +90,8 @@ def test_url_rules(spark):
         "https://a.com/x.example.com/de/": ("a.com", "/x.example.com/de/", None, "allow"),
         "https://a.org/fr/b": ("a.org", "/fr/b", "org/fr/", "allow"),
         "https://my-casino.com/": ("my-casino.com", "/", None, "block"),
+        "https://my-casino.com": ("my-casino.com", "", None, "block"),
+        "https://my-casino.com?a=/b": ("my-casino.com", "", None, "block"),
         "https://a.com/casino/": ("a.com", "/casino/", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "http://a.com/" + "y" * 3000: ("a.com", "/" + "y" * 3000, None, "allow"),
