@@ -155,3 +155,19 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     nothing = spark.createDataFrame([], schema)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, str(tmp_path)).count() == 0
+
+
+def test_pipeline_judges_rows_without_an_id_one_by_one(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c = (_text(rng, 120) for _ in range(3))
+    spark.createDataFrame([(1, c)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, a, "en", None, 1), (None, b, "en", None, 1), (None, b, "en", None, 1), (None, c, "en", None, 1),
+            (None, "short", "en", None, 1), (4, a, "en", None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+    def left(stage):
+        return sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    assert left(corpus_pipeline.quality_rules) == sorted([(0, a), (0, b), (0, b), (0, c), (4, a)])
+    assert left(corpus_pipeline.near_duplicates) == sorted([(0, b), (0, c), (0, "short"), (4, a)])
+    assert left(corpus_pipeline.benchmark_leaks) == sorted([(0, a), (0, b), (0, b), (0, "short"), (4, a)])
