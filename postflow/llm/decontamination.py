@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.flat import LOWER, chunks, join_texts, mix, slice_hashes, word_bounds
@@ -74,10 +74,10 @@ def template_windows(column: pa.Array, maybe: np.ndarray | None = None) -> dict[
         none = np.zeros(0, np.int64)
         return {"text": none, "place": none, "hash": none, "loose": np.zeros(0, bool),
                 "values": np.zeros((0, WINDOW), np.int64), "is_slot": np.zeros((0, WINDOW), bool)}
-    head, tail = starts.copy(), ends.copy()
-    for _ in range(4):
-        head += PUNCTUATION[data[head]] & (head < tail - 1)
-        tail -= PUNCTUATION[data[tail - 1]] & (tail > head + 1)
+    # All punctuation around a word goes; of a word that is nothing else, the last mark stays.
+    plain = np.concatenate([[-1], np.flatnonzero(~PUNCTUATION[data]), [len(data)]])
+    head = np.minimum(plain[np.searchsorted(plain, starts)], ends - 1)
+    tail = np.maximum(plain[np.searchsorted(plain, ends) - 1] + 1, head + 1)
     value = slice_hashes(LOWER[data], head, tail)
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
     number = digits[tail] > digits[head]
@@ -157,6 +157,22 @@ def _n_places(aligned: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_found"))
 
 
+def _rarest_windows(wanted: DataFrame, seen: DataFrame, sizes: DataFrame, coverage: float) -> DataFrame:
+    """item_id and hash of the windows of which every document that holds the item has at least one.
+
+    A document may lack some of an item's windows, so one more than that will
+    do.  Taking those that are rarest in the documents keeps texts apart that
+    merely share a common phrase.
+    """
+    often = wanted.join(seen.groupBy("hash").agg(F.count(F.lit(1)).alias("n")), "hash", "left").groupBy(
+        "item_id", "place").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.collect_set("hash").alias("hashes"))
+    # Loose windows are not among those that find documents, so they count as lacking too.
+    lacking = F.col("n_windows") - F.ceil(F.col("n_windows") * coverage - 1e-9) + F.col("n_loose")
+    ranked = often.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("n", "place")))
+    return ranked.join(sizes, "item_id").where(F.col("rank") <= lacking + 1).select(
+        "item_id", F.explode("hashes").alias("hash")).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """doc_id, item_id, n_windows, n_found and coverage for every document that holds an item.
 
@@ -182,8 +198,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     seen = _windows(docs, "doc_id", maybe).checkpoint()
     window = F.struct(F.col("w.place").alias("place"), F.arrays_zip(
         F.col("w.slots").alias("item"), F.col("d.slots").alias("doc")).alias("pairs"))
-    met = seen.where("NOT loose").alias("d").join(wanted.where("NOT loose").alias("w"), "hash").select(
-        "doc_id", "item_id", (F.col("d.place") - F.col("w.place")).alias("shift"), window.alias("window"))
+    firm, firm_wanted = seen.where("NOT loose"), wanted.where("NOT loose")
+    probes = _rarest_windows(firm_wanted, firm, sizes, coverage)
+    candidates = firm.select("doc_id", "hash").distinct().join(probes, "hash").select("doc_id", "item_id").distinct()
+    met = candidates.join(firm_wanted, "item_id").alias("w").join(
+        firm.alias("d"), F.col("w.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("w.hash") == F.col("d.hash")),
+    ).select("w.doc_id", "item_id", (F.col("d.place") - F.col("w.place")).alias("shift"), window.alias("window"))
     # An alignment has two rows per window of the item at most, so these lists stay short.
     aligned = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("window").alias("windows")).checkpoint()
 

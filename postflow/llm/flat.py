@@ -98,6 +98,27 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def distinct_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of slices with different bytes, and which of them each slice equals.
+
+    Hashes find the candidates; slices that share a hash are then compared
+    byte by byte, so that colliding ones stay apart.
+    """
+    _, first, which = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    sizes = ends - starts
+    wrong = np.flatnonzero(sizes != sizes[first][which])
+    same_size = np.flatnonzero(sizes == sizes[first][which])
+    mine, at = gather_slices(data, starts[same_size], sizes[same_size])
+    other, _ = gather_slices(data, starts[first][which[same_size]], sizes[same_size])
+    differ = np.searchsorted(at, np.flatnonzero(mine != other), "right") - 1
+    extra: dict[bytes, int] = {}
+    for i in [*wrong, *same_size[np.unique(differ)]]:
+        which[i] = extra.setdefault(data[starts[i]: ends[i]].tobytes(), len(first))
+        if which[i] == len(first):
+            first = np.append(first, i)
+    return first, which
+
+
 def window_hashes(running: tuple[np.ndarray, np.ndarray], size: int) -> np.ndarray:
     """The ``slice_hashes`` of all slices of one size, in order."""
     sums, inverse = running

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.flat import LOWER, chunks, gather_slices, join_texts, slice_hashes, word_bounds
@@ -167,25 +167,29 @@ def _has_letter(text: str) -> bool:
     return any(c.isalpha() for c in text)
 
 
-def learn(docs: DataFrame, most_documents: int = 1500, accepted_share: float = 0.999) -> LanguageModel:
+def learn(docs: DataFrame, most_documents: int = 1800, accepted_share: float = 0.999) -> LanguageModel:
     """Models of all languages in ``lang``, from at most ``most_documents`` texts each.
 
     The bound keeps the model small enough to send to every task; more text
-    hardly changes character statistics.
+    hardly changes character statistics.  Every fifth text is kept out of the
+    counts.  These tell how well unseen texts of a language fit its model: about
+    ``accepted_share`` of them will be accepted.  A language with fewer than five
+    texts has no such limit.
     """
     prepare(docs.sparkSession)
     chosen = bounded_sample(docs.where(F.length("text") > 0), "lang", most_documents)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     # The ids are few by the bound above, so the texts needn't move to be picked.
-    chosen = F.broadcast(chosen)
-    sample = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
-    counts = count_grams(sample).toPandas()
+    chosen = F.broadcast(chosen.withColumn("unseen", place % 5 == 0).checkpoint())
+    sample = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
+    counts = count_grams(sample.where("NOT unseen")).toPandas()
     languages = sorted(counts["lang"].unique())
     models = []
     for lang in languages:
         own = counts[counts["lang"] == lang]
         models.append(KneserNey(own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy()))
     model = LanguageModel(languages, models, {})
-    fit = identify(sample, model).join(chosen, "doc_id").where("lang = lang_pred")
+    fit = identify(sample.where("unseen"), model).join(chosen, "doc_id").where("lang = lang_pred")
     limits = fit.groupBy("lang").agg(F.percentile_approx("bits", accepted_share, 10000)).collect()
     model.limits = {lang: limit for lang, limit in limits}
     return model

@@ -111,6 +111,15 @@ class AttentionClassifier:
         return {"x": x, "h": h, "look": look, "gate": gate, "a": a, "bag": bag,
                 "score": _sigmoid(bag @ w["out"] + w["out_b"])}
 
+    @classmethod
+    def constant(cls, share: float) -> AttentionClassifier:
+        """A model that gives every text the score ``share``."""
+        share = min(max(share, 1e-6), 1 - 1e-6)
+        one = np.zeros((1, 1), np.float32)
+        return cls(np.zeros(WIDTH, np.float32), np.ones(WIDTH, np.float32), {
+            "encode": np.zeros((WIDTH, 1), np.float32), "encode_b": one[0], "look": one, "gate": one, "attend": one[0],
+            "out": one[0], "out_b": np.float32(np.log(share / (1 - share)))})
+
     @classmethod
     def fit(cls, passages: np.ndarray, bounds: np.ndarray, labels: np.ndarray, hidden: int = 24, epochs: int = 30,
             batch: int = 128, rate: float = 0.004, decay: float = 1e-4, seed: int = 5) -> AttentionClassifier:
@@ -164,9 +173,11 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docum
 
     The bound keeps training on one machine; encoding the sample runs on the
     executors.  Labels without a text and texts without a label are ignored.
+    If the texts left don't have both labels there is nothing to tell apart, and
+    the model gives every text the share of label 1 among them (0.5 without any).
     """
     prepare(docs.sparkSession)
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     chosen = bounded_sample(known, "label", most_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -179,7 +190,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docum
 
     rows = sample.mapInArrow(encode, "doc_id string, label int, passages binary").toPandas()
     if rows["label"].nunique() < 2:
-        raise ValueError("training needs texts of both labels")
+        return AttentionClassifier.constant(rows["label"].mean() if len(rows) else 0.5)
     rows = rows.sort_values(["doc_id", "passages"])
     bags = [np.frombuffer(p, np.float32).reshape(-1, WIDTH) for p in rows["passages"]]
     return AttentionClassifier.fit(np.concatenate(bags), np.cumsum([0, *map(len, bags)]),

@@ -10,7 +10,7 @@ out.  The results equal the sentencepiece library's, id for id.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +20,25 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.flat import chunks, gather_slices, slice_hashes
+from postflow.llm.flat import chunks, distinct_slices, gather_slices
 from postflow.llm.session import prepare, table
 
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
 
 
-def piece_segments(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lone_controls(pieces: Iterable[str]) -> np.ndarray:
+    """By byte value: whether it is a control character that no longer piece contains."""
+    inside = {c for p in pieces if len(p) > 1 for c in p}
+    return np.array([b < 32 and chr(b) not in inside for b in range(256)])
+
+
+def piece_segments(column: pa.Array, lone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts as bytes with a leading space each (none if empty), their offsets, and where segments start.
 
-    Segments start at a space after another character and around control
-    characters.  No piece reaches across such a place, so segments can be
-    encoded one by one.
+    Segments start at a space after another character and around the control
+    characters in ``lone``.  No piece reaches across such a place, so segments
+    can be encoded one by one.
     """
     texts = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), SPACE, " ")
     large = pa.large_string()
@@ -41,7 +47,7 @@ def piece_segments(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
     offsets = offsets - offsets[0]
-    start = data < 32
+    start = lone[data]
     start[1:] |= start[:-1] | ((data[1:] == 32) & (data[:-1] != 32))
     start[offsets[:-1][np.diff(offsets) > 0]] = True
     return data, offsets, np.flatnonzero(start)
@@ -63,6 +69,7 @@ class PieceCodec:
     piece_bytes: np.ndarray
     piece_offsets: np.ndarray
     opens_with_space: np.ndarray
+    lone: np.ndarray  # see lone_controls
 
     @classmethod
     def load(cls, model_file: str) -> PieceCodec:
@@ -101,6 +108,7 @@ class PieceCodec:
             np.array([c for c, _ in points]), np.array([i for _, i in points], np.int32),
             keys, ranks.astype(np.int32), merged, next_rank[merged] > np.arange(len(long)), byte_ids,
             np.frombuffer(b"".join(surface), np.uint8), np.cumsum([0, *map(len, surface)]), opens,
+            lone_controls(pieces),
         )
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -178,9 +186,9 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with begin and end ids, and the offsets of the texts."""
-        data, offsets, starts = piece_segments(texts)
+        data, offsets, starts = piece_segments(texts, self.lone)
         ends = np.append(starts, len(data))[1:]
-        _, first, which = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        first, which = distinct_slices(data, starts, ends)
         ids, word_offsets = self.encode_words(data, starts[first], (ends - starts)[first])
         sizes = np.diff(word_offsets)[which]
         flat, at = gather_slices(ids, word_offsets[which], sizes)
@@ -226,8 +234,12 @@ def _lenient(raw: bytes) -> str:
             rest = rest[e.start + 1:]
 
 
-def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """doc_id, n_tokens, token_ids and decoded for every row.
+#: Text that a task encodes at once; it takes about 65 bytes of memory for each.
+PIECE_BYTES = 1 << 20
+
+
+def encode_texts(docs: DataFrame, model_file: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """doc_id, n_tokens, token_ids and, if asked to ``decode``, decoded for every row.
 
     ``token_ids`` are little-endian unsigned 32-bit integers, begin and end id
     included; ``decoded`` is what they decode to.  NULL and empty texts have
@@ -239,18 +251,18 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
     codec = PieceCodec.load(model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 8 << 20):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             ids, offsets = codec.encode(batch.column("text"))
             packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
                 None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), packed,
-                 codec.decode(ids, offsets).cast(pa.string())],
-                ["doc_id", "n_tokens", "token_ids", "decoded"])
+            out = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(offsets)), "token_ids": packed}
+            if decode:
+                out["decoded"] = codec.decode(ids, offsets).cast(pa.string())
+            yield pa.RecordBatch.from_pydict(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(
-        encode, f"doc_id {kind}, n_tokens long, token_ids binary, decoded string")
+        encode, f"doc_id {kind}, n_tokens long, token_ids binary" + ", decoded string" * decode)
 
 
 def default_model() -> str:

@@ -18,8 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.flat import chunks, mix, slice_hashes
-from postflow.llm.pieces import SPACE, default_model, piece_segments
+from postflow.llm.flat import chunks, distinct_slices, mix
+from postflow.llm.pieces import SPACE, default_model, lone_controls, piece_segments
 from postflow.llm.session import prepare, table
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,6 +37,7 @@ class UnigramPieces:
     maybe: np.ndarray  # by the first bits of a hash: whether any piece has them
     longest: int
     unknown: float
+    lone: np.ndarray  # control characters that only stand alone
 
     @classmethod
     def of(cls, pieces: dict[str, float]) -> UnigramPieces:
@@ -46,7 +47,8 @@ class UnigramPieces:
         maybe = np.zeros(1 << 22, bool)
         maybe[mix(hashes) >> _FILTER_BITS] = True
         scores = np.array(list(pieces.values()))
-        return cls(hashes[order], scores[order], maybe, max(map(len, raw)), scores.min() - UNKNOWN_PENALTY)
+        return cls(hashes[order], scores[order], maybe, max(map(len, raw)), scores.min() - UNKNOWN_PENALTY,
+                   lone_controls(pieces))
 
     @classmethod
     def load(cls, model_file: str) -> UnigramPieces:
@@ -132,10 +134,10 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     pieces = UnigramPieces.load(model_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 8 << 20):
-            data, offsets, starts = piece_segments(batch.column("text"))
+        for batch in chunks(batches, "text", 2 << 20):
+            data, offsets, starts = piece_segments(batch.column("text"), pieces.lone)
             ends = np.append(starts, len(data))[1:]
-            _, first, which = np.unique(slice_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            first, which = distinct_slices(data, starts, ends)
             counts = pieces.count(data, starts[first], (ends - starts)[first])[which]
             bounds = np.searchsorted(starts, offsets)
             sums = np.concatenate([[0], np.cumsum(counts)])

@@ -109,6 +109,38 @@ def test_leaks_whose_sentences_start_with_names(spark):
                   "Bob has 7 apples. Carol gives 7 to Carol.") == [0, 1]
 
 
+def test_leaks_however_words_are_marked(spark):
+    item = "green apples fall on seven quiet roofs at night"
+    assert _leaks(spark, item, "(((((*_green_*))))) apples fall, on seven quiet roofs!!!!!!! at night", "?????? !!!!!! ,,,") == [0]
+
+
+def test_leaks_equal_counting_windows_with_a_common_opening(spark):
+    """Documents hold an item if they have four fifths of its windows, whatever other items share with it."""
+    rng = random.Random(12)
+    opening = "which of the following is correct"
+    items = [f"{opening} {_text(rng, rng.randrange(3, 30))}" for _ in range(60)]
+    docs = [f"{_text(rng, 5)} {opening} {_text(rng, 20)}" for _ in range(60)]
+    for item in items[:40]:
+        words = item.split()
+        words[rng.randrange(len(words))] = "zz"
+        docs.append(f"{_text(rng, 5)} {' '.join(words)} {_text(rng, 5)}")
+
+    def windows(text):
+        words = text.split()
+        return [tuple(words[i: i + 5]) for i in range(len(words) - 4)]
+
+    want = []
+    for d, doc in enumerate(docs):
+        have = set(windows(doc))
+        for i, item in enumerate(items):
+            share = [w in have for w in windows(item)]
+            if sum(share) >= 0.8 * len(share):
+                want.append((d, i))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = find_leaks(_docs(spark, list(enumerate(docs))), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == sorted(want) and want
+
+
 def test_leaks_with_one_inconsistent_value(spark):
     words = _text(random.Random(8), 60).split()
     words[10] = words[40] = "12"
@@ -148,6 +180,8 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(texts)]
     rows += [(50, texts[0], None, None, None), (0, texts[0], "en", "a", 5), (51, None, "en", "a", 0), (52, "short", "en", "a", 5)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
+    schema += "".join(f", {c} string" for c in ("block", "kept", "n_bytes", "_key", "key", "row", "bucket"))
+    rows = [(*r, *[str(r[0])] * 7) for r in rows]
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect())

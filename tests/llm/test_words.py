@@ -16,7 +16,8 @@ from postflow.llm.quality_rules import judge_texts
 from postflow.llm.token_counts import count_tokens
 from postflow.llm.url_filters import judge_urls
 
-ODD = [None, "", " ", "\n\n", "a", "  a b  ", "x" * 5000, "日本語 😀\t😀é", "▁▁a ▁b", "<s> </s> <0x0A>", "\x00\x01", "be " * 4000]
+ODD = [None, "", " ", "\n\n", "a", "  a b  ", "x" * 5000, "日本語 😀\t😀é", "▁▁a ▁b", "<s> </s> <0x0A>", "\x00\x01", "be " * 4000,
+       "int a = f(b);\r\nreturn a;\r\n"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,7 @@ def library():
 
 def test_ids_and_texts_equal_the_library(codec, library):
     rng = random.Random(1)
-    letters = "ab cdeth  \n\t▁éñ日😀.,<>01the and ing"
+    letters = "ab cdeth  \n\t\r\r;){}▁éñ日😀.,<>01the and ing" + "".join(map(chr, range(32)))
     texts = ODD + ["".join(rng.choice(letters) for _ in range(rng.randrange(80))) for _ in range(3000)]
     ids, offsets = codec.encode(pa.array(texts, pa.string()))
     decoded = codec.decode(ids, offsets).to_pylist()
@@ -41,6 +42,15 @@ def test_ids_and_texts_equal_the_library(codec, library):
         assert decoded[i] == library.decode(want)
 
 
+def test_words_with_one_hash_are_encoded_apart(codec, library):
+    """A Thue-Morse word and its complement collide under polynomial hashes modulo a power of two."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), word]
+    ids, offsets = codec.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        library.encode(t, add_bos=True, add_eos=True) for t in texts]
+
+
 def test_any_ids_decode_like_the_library(codec, library):
     rng = random.Random(2)
     many = [[rng.randrange(3, 259) if rng.random() < 0.4 else rng.randrange(32000) for _ in range(rng.randrange(9))]
@@ -56,6 +66,7 @@ def test_encode_texts_keeps_repeated_rows_and_ignores_other_columns(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.decoded) for r in got) == [(0, 2, ""), (1, 4, "a b"), (1, 4, "a b")]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(empty, default_model()).count() == 0
+    assert encode_texts(empty, default_model(), decode=False).columns == ["doc_id", "n_tokens", "token_ids"]
 
 
 def test_counts_equal_a_unigram_model_of_the_library(spark):
@@ -133,6 +144,15 @@ def test_attention_finds_junk_in_part_of_a_text(spark):
     assert all((got[i] >= 0.5) == (i % 2 == 0) for i in range(120, 160))
 
 
+def test_quality_without_labels_to_tell_apart(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
+    assert all(r.score > 0.99 for r in score_texts(docs, learn_quality(docs, labels)).collect())
+    model = learn_quality(docs.limit(0), labels.limit(0))
+    assert [r.score for r in score_texts(docs, model).collect()] == [0.5, 0.5]
+    assert score_texts(docs.limit(0), model).count() == 0
+
+
 def test_quality_counts_equal_brute_force_and_junk_goes(spark):
     rng = random.Random(5)
     words = "the of and with other thing where which red green blue house".split()
