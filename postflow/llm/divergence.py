@@ -36,6 +36,32 @@ RUN = "lang string, shard int, terms binary, documents binary, sources array<str
 FREQUENCIES = "lang string, shard int, term string, documents long, postings array<struct<source string, n long>>"
 
 
+class Tally:
+    """How often keys occurred.  New ones are sorted in once they outnumber the known ones."""
+
+    def __init__(self):
+        self.parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+    def __len__(self) -> int:
+        return sum(len(keys) for keys, _ in self.parts)
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        if len(self) > 2 * len(self.parts[0][0]) + (1 << 18):
+            self.parts = [self.sums()]
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys, sorted, and their counts."""
+        return _add_up(*map(np.concatenate, zip(*self.parts)))
+
+
+def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
 class Postings:
     """An index of some documents in memory: how often each source has each term, and how many documents do."""
 
@@ -43,9 +69,11 @@ class Postings:
         self.terms: dict[bytes, int] = {}
         self.groups: dict[tuple[str, str], int] = {}
         self.langs: dict[str, int] = {}
-        self.counts = (np.zeros(0, np.int64),) * 2  # term * 2**24 + group, and occurrences
-        self.documents = (np.zeros(0, np.int64),) * 2  # term * 2**24 + language, and documents
-        self.size = 0
+        self.counts = Tally()  # occurrences by term * 2**24 + group
+        self.documents = Tally()  # documents by term * 2**24 + language
+
+    def __len__(self) -> int:
+        return len(self.counts) + len(self.documents)
 
     def add(self, texts: pa.Array, langs: list[str], sources: list[str]) -> None:
         data, offsets = join_texts(texts)
@@ -60,12 +88,11 @@ class Postings:
         text = np.searchsorted(offsets, starts, "right") - 1
         group = np.array([self.groups.setdefault(g, len(self.groups)) for g in zip(langs, sources)], np.int64)
         lang = np.array([self.langs.setdefault(x, len(self.langs)) for x in langs], np.int64)
-        self.counts = _add_up(self.counts, term | group[text])
+        self.counts.add(term | group[text])
         # A document counts once for each of its terms.
         once = np.unique(which * len(offsets) + text)
         at, text = np.divmod(once, len(offsets))
-        self.documents = _add_up(self.documents, ids[at] << 24 | lang[text])
-        self.size = len(self.counts[0]) + len(self.documents[0])
+        self.documents.add(ids[at] << 24 | lang[text])
 
     def run(self, shards: int) -> Iterator[dict]:
         """The postings in the order of terms, a row for each language and shard."""
@@ -85,8 +112,8 @@ class Postings:
             order = np.lexsort([rank[term], part])
             return term[order], low[order], found[1][order], part[order]
 
-        term, _, documents, part = ordered(self.documents, np.arange(len(self.langs)))
-        posted, group, n, posted_part = ordered(self.counts, lang_of)
+        term, _, documents, part = ordered(self.documents.sums(), np.arange(len(self.langs)))
+        posted, group, n, posted_part = ordered(self.counts.sums(), lang_of)
         for lang, number in self.langs.items():
             own = np.flatnonzero(lang_of == number)
             place = np.zeros(len(names), np.int32)
@@ -102,15 +129,6 @@ class Postings:
                        "source": packed(place[group[c:d]]), "n": packed(n[c:d])}
 
 
-def _add_up(sums: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``sums`` (sorted keys and how often they occurred) with more keys."""
-    keys, n = np.unique(keys, return_counts=True)
-    both, which = np.unique(np.concatenate([sums[0], keys]), return_inverse=True)
-    total = np.zeros(len(both), np.int64)
-    np.add.at(total, which, np.concatenate([sums[1], n]))
-    return both, total
-
-
 def _merge_runs(rows: pa.Table) -> pa.Table:
     """The frequencies of one language and shard from its runs."""
     terms = [x.as_py().split(b" ") for x in rows.column("terms")]
@@ -132,9 +150,7 @@ def _merge_runs(rows: pa.Table) -> pa.Table:
         term = np.repeat(at, np.diff(ends, prepend=0))
         keys.append(term * len(names) + np.array([code[s] for s in sources])[source])
         counts.append(n)
-    key, which = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.zeros(len(key), np.int64)
-    np.add.at(total, which, np.concatenate(counts))
+    key, total = _add_up(np.concatenate(keys), np.concatenate(counts))
     ends = np.searchsorted(key, np.arange(len(merged) + 1) * len(names)).astype(np.int32)
     posting = pa.StructArray.from_arrays([pa.array(names, pa.string()).take(pa.array(key % len(names))), pa.array(total)], ["source", "n"])
     return pa.table({
@@ -155,9 +171,9 @@ def term_frequencies(docs: DataFrame, shards: int, most_postings: int = 2_000_00
         postings = Postings()
         schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("terms", pa.binary()), ("documents", pa.binary()),
                             ("sources", pa.list_(pa.string())), ("ends", pa.binary()), ("source", pa.binary()), ("n", pa.binary())])
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", 1 << 20):
             postings.add(batch.column("text"), batch.column("lang").to_pylist(), batch.column("source").to_pylist())
-            if postings.size > most_postings:
+            if len(postings) > most_postings:
                 yield pa.RecordBatch.from_pylist(list(postings.run(shards)), schema)
                 postings = Postings()
         yield pa.RecordBatch.from_pylist(list(postings.run(shards)), schema)
@@ -180,8 +196,8 @@ def _probability(n: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
     return whole + 1
 
 
-def _compare(rows: pa.Table, groups: pa.Table) -> pa.Table:
-    """What the terms of one shard add to the distances of all pairs of sources, and each term's lead over its language."""
+def _compare(rows: pa.Table, groups: pa.Table, most_terms: int) -> pa.Table:
+    """What the terms of one shard add to the distances of all pairs of sources, and each source's terms with the greatest lead over the language."""
     groups = groups.sort_by("source")
     names, total = groups.column("source"), np.asarray(groups.column("total"))
     terms, size = groups.column("terms")[0].as_py(), len(groups)
@@ -216,6 +232,10 @@ def _compare(rows: pa.Table, groups: pa.Table) -> pa.Table:
             distance[:, i] += correction
     first, second = np.nonzero(~np.eye(size, dtype=bool))
     leads = np.flatnonzero(lead > 0)
+    spelling = np.empty(len(rows), np.int64)
+    spelling[np.asarray(pc.sort_indices(rows.column("term")))] = np.arange(len(rows))
+    leads = leads[np.lexsort([spelling[term[leads]], -lead[leads], source[leads]])]
+    leads = leads[np.arange(len(leads)) - np.searchsorted(source[leads], source[leads]) < most_terms]
     return pa.table({
         "lang": pa.array([groups.column("lang")[0].as_py()] * (len(first) + len(leads)), pa.string()),
         "source": pa.chunked_array([*names.take(pa.array(first)).chunks, *names.take(pa.array(source[leads])).chunks], pa.string()),
@@ -250,8 +270,12 @@ def audit_sources(docs: DataFrame, least_documents: int = 30, most_terms: int =
     sized = groups.select("lang", "source").join(terms, "lang").join(totals, ["lang", "source"], "left").fillna(0, ["total"])
     sized = sized.join(kept.select("lang", "shard").distinct(), "lang")
     sized = sized.toDF(*sized.columns)
+
+    def compare(rows: pa.Table, groups: pa.Table) -> pa.Table:
+        return _compare(rows, groups, most_terms)
+
     found = kept.groupBy("lang", "shard").cogroup(sized.groupBy("lang", "shard")).applyInArrow(
-        _compare, "lang string, source string, part string, item string, value long")
+        compare, "lang string, source string, part string, item string, value long")
     # Languages without a term have pairs too.
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.select("lang", "source").join(others, "lang").where("source != item").select(
