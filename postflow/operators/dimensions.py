@@ -88,6 +88,13 @@ def landing_post_hours(landing: DataFrame) -> DataFrame:
     )
 
 
+def reduced_author_states(stored: DataFrame) -> DataFrame:
+    """One stored row per author and hour (a NULL in the hour key counts as a value): the greatest by
+    followers, following, username and verified.  Rows without an author go."""
+    order = ["author_followers_count", "author_following_count", "author_username", "verified"]
+    return pick_greatest(stored.where(F.col("author_id").isNotNull()), ["author_id", *HOUR_KEY], order)
+
+
 def exact_author_dimension(landing: DataFrame, existing: DataFrame) -> DataFrame:
     """The corrected author dimension after a load.
 
@@ -96,14 +103,7 @@ def exact_author_dimension(landing: DataFrame, existing: DataFrame) -> DataFrame
     hour): the greatest by followers, following, username, verified.
     """
     rebuilt = author_hour_states(landing)
-    kept = existing.where(F.col("author_id").isNotNull()).join(
-        landing_author_hours(landing), HOUR_KEY, "left_anti"
-    )
-    kept = pick_greatest(
-        kept,
-        ["author_id", *HOUR_KEY],
-        ["author_followers_count", "author_following_count", "author_username", "verified"],
-    )
+    kept = reduced_author_states(existing.join(landing_author_hours(landing), HOUR_KEY, "left_anti"))
     return rebuilt.unionByName(kept.select(*AUTHOR_DIM_COLUMNS))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +23,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, kept in memory and on disk for the jobs inside the block and released after them.
+
+    Parts that are lost with an executor are computed again.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def write_and_read_back(df: DataFrame, path: str, schema: StructType, files_per_partition: int | None = 1) -> DataFrame:
     """Overwrite ``path`` with ``df`` partitioned by the hour key and return
     the folder read back with the declared schema, in ``schema``'s order.

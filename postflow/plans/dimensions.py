@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from postflow.operators.dimensions import (
 from postflow.plans.common import session, table
 from postflow.plans.warehouse import Warehouse
 from postflow.schemas import AUTHOR_DIM, HOUR_KEY, POST_DIM
-from postflow.sources.catalog import append_into, overwrite_all_partitions, overwrite_touched_partitions
+from postflow.sources.catalog import append_into, drop_partitions, overwrite_touched_partitions
 
 AUTHORS = "author_dimension"
 POSTS = "post_dimension"
@@ -42,28 +45,32 @@ def load_posts_literal(wh: Warehouse, landing: DataFrame, name: str = POSTS) ->
     return rows
 
 
-def _digests(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Number of rows and an order-free digest of them per partition."""
-    digest = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))
-    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+def _digests(rows: DataFrame, by: list[str], prefix: str) -> DataFrame:
+    """Number of rows and an order-free digest of them per partition, which tell NULLs and their places apart."""
+    columns = [c for c in sorted(rows.columns) if c not in by]
+    values = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return rows.groupBy(*[F.col(c).alias(prefix + c) for c in by]).agg(
+        F.struct(F.count(F.lit(1)), F.sum(values.cast("decimal(38,0)"))).alias(prefix + "digest"))
 
 
 def replace_dimension(wh: Warehouse, rows: DataFrame, name: str, by: list[str] = HOUR_KEY) -> None:
     """Make table ``name``, partitioned by the columns ``by``, hold exactly ``rows``.
 
-    Only partitions whose rows differ from the stored ones are rewritten
-    (dynamic overwrite); the files of the others stay.  Only when a stored partition has no row
-    left (it held nothing but rows the exact rules drop, such as all-NULL
-    rows) is the table rewritten as a whole.
+    Only partitions whose rows differ from the stored ones are written, and those
+    that have no row left are dropped; the files of all others stay.  A NULL in a
+    partition column counts as a value.  A run that fails midway leaves every
+    partition either old or new, and the next run completes it.
     """
     qualified = wh.table(name)
-    stored = wh.read(name).select(*by).distinct()
-    vanished = stored.exceptAll(rows.select(*by).distinct())
-    if vanished.isEmpty():
-        changed = _digests(rows, by).join(_digests(wh.read(name), by), [*by, "n", "digest"], "left_anti")
-        overwrite_touched_partitions(rows.join(changed.select(*by), by, "left_semi"), qualified)
-    else:
-        overwrite_all_partitions(rows, qualified)
+    same = reduce(and_, [F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}")) for c in by])
+    both = _digests(rows, by, "new_").join(
+        _digests(wh.read(name).select(*rows.columns), by, "old_"), same, "full_outer").where(
+        ~F.col("new_digest").eqNullSafe(F.col("old_digest"))).checkpoint()
+    changed = both.where(F.col("new_digest").isNotNull()).select(*[f"new_{c}" for c in by])
+    if not changed.isEmpty():
+        here = reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in by])
+        overwrite_touched_partitions(rows.join(changed, here, "left_semi"), qualified)
+    drop_partitions(both.where(F.col("new_digest").isNull()).select(*[F.col(f"old_{c}").alias(c) for c in by]), qualified)
 
 
 def load_authors_exact(wh: Warehouse, landing: DataFrame, name: str = AUTHORS) -> DataFrame:

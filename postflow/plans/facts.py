@@ -22,7 +22,7 @@ from postflow.operators.mentions import (
     top_countries_with_ties,
     top_country,
 )
-from postflow.plans.common import session, table, write_and_read_back
+from postflow.plans.common import reused, session, table, write_and_read_back
 from postflow.schemas import FACT_COLUMNS, HOUR_KEY
 
 FACT = T.StructType(
@@ -49,16 +49,26 @@ def exact_inputs(spark: SparkSession, tables_dir: str):
     return posts, authors, table(spark, tables_dir, "country_lexicon")
 
 
+def write_literal_fact(posts: DataFrame, authors: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
+    """Overwrite the fact at ``path`` with the literal hourly fact and read it back.
+
+    Texts are matched with the lexicon once; both uses of the mentions share them.
+    """
+    columns = [*HOUR_KEY, "tweet_id", "num_countries", "most_mentioned_country"]
+    with reused(literal_mentions(posts, lexicon).select(*columns)) as mentions:
+        return write_and_read_back(literal_hourly_fact(posts, authors, lexicon, mentions), path, FACT)
+
+
 def hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original hourly fact over the stored dimensions, written
     hour-partitioned (overwrite) and read back."""
     session(spark)
-    fact = literal_hourly_fact(
+    return write_literal_fact(
         table(spark, tables_dir, "post_dimension"),
         table(spark, tables_dir, "author_dimension"),
         table(spark, tables_dir, "country_lexicon"),
+        new_run_dir(spark, "hourly-fact"),
     )
-    return write_and_read_back(fact, new_run_dir(spark, "hourly-fact"), FACT)
 
 
 def hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,11 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def ensure_table(self, name: str, schema: StructType, partition_by: list[str] = HOUR_KEY) -> str:
-        """Create the partitioned table if absent; returns its qualified name."""
-        create_partitioned_table(self.spark, self.table(name), schema, self.path(name), partition_by)
+        """Create the partitioned table if absent; returns its qualified name.
+
+        The catalog owns the table's files, so dropping a partition removes them.
+        """
+        create_partitioned_table(self.spark, self.table(name), schema, partition_by=partition_by)
         return self.table(name)
 
     def import_rows(self, df: DataFrame, name: str, schema: StructType) -> str:

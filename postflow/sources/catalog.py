@@ -7,6 +7,7 @@ hour key, in a database whose folder the caller chooses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.schemas import HOUR_KEY
@@ -55,14 +56,37 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> bool:
+    """Add the columns of ``schema`` that the table lacks; its rows have NULL there.  Returns whether any was missing."""
+    known = set(spark.table(name).columns)
+    missing = StructType([f for f in schema.fields if f.name not in known])
+    if missing.fields:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl_columns(missing)})")
+    return bool(missing.fields)
+
+
+def drop_partitions(partitions: DataFrame, name: str) -> None:
+    """Remove single partitions, given as rows of partition values; the others stay as they are."""
+    parts = [", ".join(f"`{c}`={'null' if v is None else repr(v)}" for c, v in row.asDict().items())
+             for row in partitions.collect()]  # partitions are as few as the folders of the table
+    for i in range(0, len(parts), 500):
+        specs = ", ".join(f"PARTITION ({p})" for p in parts[i: i + 500])
+        partitions.sparkSession.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+
+
 def _for_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` in the table's column order (``insertInto`` matches columns by
-    position), rebalanced by the partition columns so each writer task
-    covers few partitions and files stay few and evenly sized."""
+    position; those that ``df`` lacks are NULL), rebalanced by the partition
+    columns so each writer task covers few partitions and files stay few and
+    evenly sized."""
     spark = df.sparkSession
-    columns = spark.table(name).columns
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    out = df.select(*columns)
+    fields = spark.table(name).schema.fields
+    parts = partition_columns(spark, name)
+    out = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     return out.hint("rebalance", *parts) if parts else out
 
 
@@ -80,14 +104,3 @@ def overwrite_touched_partitions(df: DataFrame, name: str) -> None:
         _for_table(df, name).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def overwrite_all_partitions(df: DataFrame, name: str) -> None:
-    """Replace the whole table with ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        _for_table(df, name).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

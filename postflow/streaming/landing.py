@@ -52,30 +52,29 @@ def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", part
     return writer.start(path)
 
 
-#: Most files one micro-batch writes into one hour folder.
-FILES_PER_HOUR = 4
+#: Parts of a micro-batch's input that share a writer task per hour.
+PARTS_PER_WRITER = 8
 
 
-def spread_by_hour(rows: DataFrame, files_per_hour: int = FILES_PER_HOUR) -> DataFrame:
-    """Spread a micro-batch over writer tasks by hour key plus a salt.
+def spread_by_hour(rows: DataFrame) -> DataFrame:
+    """Spread a micro-batch over writer tasks by hour key and input.
 
-    Nearly all of a live micro-batch belongs to the current hour, so a salt lets
-    ``files_per_hour`` tasks share each hour (and the lines without one).  Adaptive execution
-    does not run inside streaming queries, so the spread is explicit.
+    Nearly all of a live micro-batch belongs to the current hour, so an hour needs
+    more writers the more there is to write.  One task writes what
+    ``PARTS_PER_WRITER`` parts of the input have for an hour: a small batch leaves
+    one file per hour, a large one as many as it takes.  Adaptive execution does
+    not run inside streaming queries, so the spread is explicit.
     """
-    keys = [F.col(c) for c in HOUR_KEY]
-    if files_per_hour > 1:
-        keys.append(F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_hour)))
-    return rows.repartition(*keys)
+    writer = F.floor(F.spark_partition_id() / PARTS_PER_WRITER)
+    return rows.withColumn("_writer", writer).repartition(*HOUR_KEY, "_writer").drop("_writer")
 
 
-def land_lines(lines: DataFrame, landing_path: str, checkpoint: str, files_per_hour: int = FILES_PER_HOUR,
-               **trigger) -> StreamingQuery:
+def land_lines(lines: DataFrame, landing_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Parse lines, add the hour key and append to ``landing_path``.
 
     Rows with a NULL hour key go to the default partition.
     """
-    parsed = spread_by_hour(landing_rows(parse_lines(lines, keep=[])), files_per_hour)
+    parsed = spread_by_hour(landing_rows(parse_lines(lines, keep=[])))
     return _start(parsed, landing_path, checkpoint, **trigger)
 
 

@@ -1,11 +1,15 @@
 """Streaming jobs that keep state across micro-batches.
 
-Each batch writes its own folder (named by batch id) in overwrite mode, and
-what it writes depends on the batch and on Spark's checkpointed state only, so
-replaying a batch after a failure rewrites the same rows.  A table's current
-rows are the best ones over all batches.  That makes the jobs exactly-once and
-independent of the order in which lines arrive and of how they are split into
-micro-batches; no batch reads or rewrites what earlier ones stored.
+All of them are exactly-once and independent of the order in which lines arrive
+and of how they are split into micro-batches: replaying a batch after a failure
+leaves the same rows.
+
+Tables of best rows (one per key, greatest wins) are stored in levels.  A batch
+writes a slot of the lowest level.  Once all slots of a level are full, they are
+merged into a slot of the next one, and only then written over.  A table thus has
+few folders however many batches it took, each row is rewritten once per level,
+and since the best of repeated rows is the same row, no reader has to know which
+slots have been merged already.
 """
 
 from __future__ import annotations
@@ -20,12 +24,29 @@ from postflow.functions.lexicon import inline_names, whole_word_matches
 from postflow.operators.lines import parse_lines
 from postflow.operators.posts import AUTHOR_STATE_ORDER, POST_VERSION_ORDER, pick_greatest
 from postflow.schemas import AUTHOR_DIM_COLUMNS, HOUR_KEY, POST_DIM_COLUMNS
+from postflow.sources.tables import path_exists
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
+#: Slots of a level.
+SLOTS = 8
+
+
+def _store_best(rows: DataFrame, root: str, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch's best rows, and merge every level that is full now."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{root}/level=0/slot={batch_id % SLOTS}")
+    level, turn = 0, batch_id
+    while turn % SLOTS == SLOTS - 1:
+        turn //= SLOTS
+        full = spark.read.schema(rows.schema).parquet(f"{root}/level={level}")
+        level += 1
+        reduce(full).select(*rows.columns).write.mode("overwrite").parquet(f"{root}/level={level}/slot={turn % SLOTS}")
+
+
 def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -41,10 +62,13 @@ def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, available_now
     in Spark's state store and hands each batch the values it touched.  Read
     the result with :func:`first_deliveries`.
     """
-    first = lines.groupBy("value").agg(F.min(F.struct("line_id", "received_at")).alias("first"))
+    def first_of(rows: DataFrame, first: F.Column) -> DataFrame:
+        return rows.groupBy("value").agg(F.min(first).alias("first"))
+
+    first = first_of(lines, F.struct("line_id", "received_at"))
 
     def emit(updated: DataFrame, batch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+        _store_best(updated, out_root, batch_id, lambda rows: first_of(rows, F.col("first")))
 
     writer = first.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:
@@ -58,41 +82,54 @@ def first_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
     return first.select("first.line_id", "first.received_at", "value")
 
 
-def hourly_line_counts(lines: DataFrame, parts_root: str, checkpoint: str, updates_root: str | None = None,
+ROWS_PER_FILE = 5_000_000
+_LINE_COUNTS = "tweet_id string, batch long, before long, lines long, year int, month int, day int, hour int"
+
+
+def hourly_line_counts(lines: DataFrame, counts_root: str, checkpoint: str, updates_root: str | None = None,
                        **kw) -> StreamingQuery:
     """Per event hour: lines (repeats included) and distinct post ids.
 
-    Each batch stores per (hour, tweet_id) line counts; the totals are an
-    aggregate over all stored parts (:func:`hourly_counts_table`), so late
-    lines simply update their old hour.  With ``updates_root``, each batch
-    also writes the new totals of the hours it touched.
+    The lines of every post id are stored per hour, partitioned by the hour key.  A
+    batch reads and replaces the hours that it has lines of, so late lines update
+    their old hour.  Each row keeps the number before its latest batch, from which
+    a replayed batch counts again.  With ``updates_root``, a batch also writes the
+    new totals of its hours.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_lines(batch, keep=[])
-        for c in HOUR_KEY:
-            parsed = parsed.where(F.col(c).isNotNull())
-        part = parsed.groupBy(*HOUR_KEY, "tweet_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
-        part.write.mode("overwrite").parquet(_batch_dir(parts_root, batch_id))
+        new = parse_lines(batch, keep=[]).dropna(subset=HOUR_KEY).groupBy(*HOUR_KEY, "tweet_id").agg(
+            F.count(F.lit(1)).alias("new")).checkpoint()
+        if new.isEmpty():
+            return
+        stored = spark.read.schema(_LINE_COUNTS).parquet(counts_root) if path_exists(spark, counts_root) else (
+            spark.createDataFrame([], _LINE_COUNTS))
+        earlier = stored.join(new.select(*HOUR_KEY).distinct(), HOUR_KEY, "left_semi").select(
+            *HOUR_KEY, "tweet_id", "batch", "before", "lines")
+        replayed = F.col("batch") == batch_id
+        both = earlier.select(
+            *HOUR_KEY, "tweet_id", F.when(replayed, F.col("before")).otherwise(F.col("lines")).alias("before"),
+            F.lit(0).alias("new")).unionByName(new.withColumn("before", F.lit(0)))
+        counts = both.groupBy(*HOUR_KEY, "tweet_id").agg(F.sum("before").alias("before"), F.sum("new").alias("new")).where(
+            "before + new > 0").select("tweet_id", F.lit(batch_id).cast("long").alias("batch"), "before",
+                                       (F.col("before") + F.col("new")).alias("lines"), *HOUR_KEY).checkpoint()
+        # A live batch is nearly all of one hour, so its rows decide how many tasks share an hour.
+        part = F.pmod(F.xxhash64("tweet_id"), F.lit(1 + counts.count() // ROWS_PER_FILE))
+        counts.repartition(*HOUR_KEY, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *HOUR_KEY).parquet(counts_root)
         if updates_root is not None:
-            upto = spark.read.parquet(parts_root).where(F.col("batch") <= batch_id).drop("batch")
-            touched = part.select(*HOUR_KEY).distinct()
-            totals = _totals(upto.join(touched, HOUR_KEY, "left_semi"))
-            totals.write.mode("overwrite").parquet(_batch_dir(updates_root, batch_id))
+            _totals(counts).write.mode("overwrite").parquet(_batch_dir(updates_root, batch_id))
 
     return _for_each_batch(lines, merge, checkpoint, **kw)
 
 
-def _totals(parts: DataFrame) -> DataFrame:
-    per_post = parts.groupBy(*HOUR_KEY, "tweet_id").agg(F.sum("lines").alias("lines"))
-    return per_post.groupBy(*HOUR_KEY).agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count("tweet_id").alias("posts")
-    )
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOUR_KEY).agg(F.sum("lines").cast("bigint").alias("lines"), F.count("tweet_id").alias("posts"))
 
 
-def hourly_counts_table(spark: SparkSession, parts_root: str) -> DataFrame:
-    """Current totals per hour over every stored batch."""
-    return _totals(spark.read.parquet(parts_root).drop("batch"))
+def hourly_counts_table(spark: SparkSession, counts_root: str) -> DataFrame:
+    """Current totals of every hour."""
+    return _totals(spark.read.schema(_LINE_COUNTS).parquet(counts_root))
 
 
 def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -105,10 +142,12 @@ def country_mention_stream(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _upsert(lines: DataFrame, table_root: str, checkpoint: str, valid: F.Column, keys: list[str],
             order: list[str], **kw) -> StreamingQuery:
-    """Store each batch's best record per key, with the columns that rank it."""
+    """Merge each batch's best record per key, with the columns that rank it."""
+    def best(rows: DataFrame) -> DataFrame:
+        return pick_greatest(rows, keys, order, HOUR_KEY)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        best = pick_greatest(parse_lines(batch, keep=[]).where(valid), keys, order, HOUR_KEY)
-        best.write.mode("overwrite").parquet(_batch_dir(table_root, batch_id))
+        _store_best(best(parse_lines(batch, keep=[]).where(valid)), table_root, batch_id, best)
 
     return _for_each_batch(lines, merge, checkpoint, **kw)
 

@@ -1,6 +1,9 @@
 """Streaming jobs over a staged file source: restarts, batch splits, merges."""
 
+import glob
 import json
+import os
+import random
 import tempfile
 import time
 
@@ -9,12 +12,15 @@ from pyspark.sql import functions as F
 from postflow.operators.lines import classify_lines, parse_lines
 from postflow.operators.posts import pick_greatest, POST_VERSION_ORDER
 from postflow.schemas import HOUR_KEY, POST_DIM_COLUMNS
+from postflow.streaming import stateful
 from postflow.streaming.landing import land_lines, read_landed, read_line_stream, run_to_end
 from postflow.streaming.stateful import (
     author_dim_table,
     author_dim_upsert,
     dedupe_lines,
     first_deliveries,
+    hourly_counts_table,
+    hourly_line_counts,
     post_dim_table,
     post_dim_upsert,
 )
@@ -110,6 +116,42 @@ def test_author_upsert_keeps_authors_of_other_batches(spark):
     assert got == [("a", "u1"), ("b", "u4")]
 
 
+def test_many_batches_leave_few_folders(spark, monkeypatch):
+    """With two slots a level, 13 batches merge three levels deep."""
+    monkeypatch.setattr(stateful, "SLOTS", 2)
+    rng = random.Random(4)
+    batches = [[_line(10 * b + i, str(rng.randrange(9)), "a", f"1{rng.randrange(3)}:05", rng.randrange(50)) for i in range(4)]
+               for b in range(13)]
+    stream, out = _stream_of(spark, batches, LINES)
+    run_to_end(post_dim_upsert(stream, f"{out}/t", f"{out}/cp"))
+    best = {}
+    for line in (json.loads(v) for batch in batches for _, _, v in batch):
+        best[line["tweet_id"]] = max(best.get(line["tweet_id"], (-1, "")), (line["like_count"], line["created_at"][11:13]))
+    got = {r.tweet_id: (r.like_count, str(r.hour)) for r in post_dim_table(spark, f"{out}/t").collect()}
+    assert got == best
+    assert len(glob.glob(f"{out}/t/level=*/slot=*")) <= 2 * 4
+
+
+def test_hourly_counts_read_only_touched_hours_and_survive_a_replay(spark):
+    batches = [[_line(1, "1", "a", "10:05", 1), _line(2, "1", "a", "10:05", 1)], [_line(3, "2", "a", "11:05", 7)],
+               [_line(4, "1", "a", "10:59", 3), _line(5, "3", "a", "10:00", 3)]]
+    stream, out = _stream_of(spark, batches, LINES)
+    run_to_end(hourly_line_counts(stream, f"{out}/t", f"{out}/cp", f"{out}/updates"))
+    want = [(10, 4, 2), (11, 1, 1)]
+
+    def totals():
+        return sorted((r.hour, r.lines, r.posts) for r in hourly_counts_table(spark, f"{out}/t").collect())
+
+    assert totals() == want
+    updates = spark.read.parquet(f"{out}/updates").select("batch", "hour", "lines").collect()
+    assert sorted(map(tuple, updates)) == [(0, 10, 2), (1, 11, 1), (2, 10, 4)]
+    # As after a failure between the write and the commit of the last batch.
+    for name in ("commits/2", "commits/.2.crc"):
+        os.rename(f"{out}/cp/{name}", f"{out}/{os.path.basename(name)}")
+    run_to_end(hourly_line_counts(stream, f"{out}/t", f"{out}/cp", f"{out}/updates"))
+    assert totals() == want
+
+
 def test_post_that_changes_hour_has_one_row(spark):
     batches = [[_line(1, "1", "a", "10:05", 1)], [_line(2, "1", "a", "12:05", 7)], [_line(3, "1", "a", "11:05", 3)]]
     stream, out = _stream_of(spark, batches, LINES)
