@@ -93,12 +93,22 @@ def load_posts_exact(wh: Warehouse, landing: DataFrame, name: str = POSTS) -> Da
     return rows
 
 
+_SCHEMAS = {AUTHORS: AUTHOR_DIM, POSTS: POST_DIM}
+
+
 def seeded_warehouse(spark: SparkSession, tables_dir: str, *names: str) -> Warehouse:
-    """A new warehouse holding the stored dimensions as the tables give them."""
+    """A new warehouse with copies of the stored dimensions, which exact loads can rewrite."""
+    wh = Warehouse.create(spark)
+    for name in names:
+        wh.import_rows(table(spark, tables_dir, name), name, _SCHEMAS[name])
+    return wh
+
+
+def growing_warehouse(spark: SparkSession, tables_dir: str, *names: str) -> Warehouse:
+    """A new warehouse that literal loads append to; the stored dimensions stay where they are."""
     wh = Warehouse.create(spark)
-    schemas = {AUTHORS: AUTHOR_DIM, POSTS: POST_DIM}
     for name in names:
-        wh.import_rows(table(spark, tables_dir, name), name, schemas[name])
+        wh.adopt_rows(table(spark, tables_dir, name), name, _SCHEMAS[name])
     return wh
 
 
@@ -114,14 +124,14 @@ def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_author_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     session(spark)
-    wh = seeded_warehouse(spark, tables_dir, AUTHORS)
+    wh = growing_warehouse(spark, tables_dir, AUTHORS)
     return load_authors_literal(wh, table(spark, tables_dir, "landing_posts"))
 
 
 def load_author_dim_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the second of two back-to-back literal author loads appends."""
     session(spark)
-    wh = seeded_warehouse(spark, tables_dir, AUTHORS)
+    wh = growing_warehouse(spark, tables_dir, AUTHORS)
     landing = table(spark, tables_dir, "landing_posts")
     load_authors_literal(wh, landing)
     return load_authors_literal(wh, landing)
@@ -129,7 +139,7 @@ def load_author_dim_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_post_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     session(spark)
-    wh = seeded_warehouse(spark, tables_dir, POSTS)
+    wh = growing_warehouse(spark, tables_dir, POSTS)
     return load_posts_literal(wh, table(spark, tables_dir, "landing_posts"))
 
 

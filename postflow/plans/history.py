@@ -60,31 +60,54 @@ def author_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_author_history(wh, table(spark, tables_dir, "landing_posts"))
 
 
-def complete_authors(pages: DataFrame, history: DataFrame) -> DataFrame:
-    """Every collected post with its author's attributes, from its own page or else from ``history`` at its time.
+def versions_at(events: DataFrame, history: DataFrame) -> DataFrame:
+    """``events`` (author_id, created_at and more) with the author's version at that time as ``version``, or NULL.
 
-    The history is joined as one row per author that holds all versions, so a
-    busy author's posts aren't multiplied by the author's versions.
+    Events and versions are put in one order of time, and every event takes the
+    last version before it.  This happens day by day, each day starting with the
+    version that the days before it leave, so neither an author with many posts
+    nor one with many versions meets in one task.
     """
+    version = F.struct(*ATTRIBUTES)
+    day = F.to_date("_at")
+    starts = history.select("author_id", F.col("valid_from").alias("_at"), version.alias("_version")).withColumn("_day", day)
+    dated = F.col("author_id").isNotNull() & F.col("created_at").isNotNull()
+    rows = events.where(dated).select(
+        "author_id", F.col("created_at").alias("_at"), F.struct(*events.columns).alias("_event"))
+    rows = rows.withColumn("_day", day).unionByName(starts, allowMissingColumns=True)
+
+    days = rows.groupBy("author_id", "_day").agg(
+        F.max(F.when(F.col("_version").isNotNull(), F.struct("_at", "_version"))).alias("_last"))
+    earlier = Window.partitionBy("author_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("author_id").alias("_author"), F.col("_day").alias("_date"),
+                       F.last("_last", ignorenulls=True).over(earlier)["_version"].alias("_before"))
+    # Of equal times, the version comes first: it holds from its very start.
+    so_far = Window.partitionBy("author_id", "_day").orderBy("_at", F.col("_event").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    found = rows.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_event IS NOT NULL")
+    found = found.join(days, (F.col("author_id") == F.col("_author")) & (F.col("_day") == F.col("_date")))
+    found = found.select("_event.*", F.coalesce("_version", "_before").alias("version"))
+    return found.unionByName(events.where(~dated), allowMissingColumns=True)
+
+
+def complete_authors(pages: DataFrame, history: DataFrame) -> DataFrame:
+    """Every collected post with its author's attributes, from its own page or else from ``history`` at its time."""
     user = first_in_page(F.col("includes.users"), "id", F.col("post.author_id"))
     posts = page_posts(pages).select(
         "page_id", "position", F.col("post.id").alias("tweet_id"),
         parse_post_time(F.col("post.created_at")).alias("created_at"),
         F.col("post.author_id").alias("author_id"), user.alias("_user"),
     )
-    versions = history.groupBy("author_id").agg(
-        F.collect_list(F.struct("valid_from", "valid_to", *ATTRIBUTES)).alias("_versions"))
-    valid = F.filter("_versions", lambda v: (v.valid_from <= F.col("created_at"))
-                     & (v.valid_to.isNull() | (F.col("created_at") < v.valid_to)))
-    found = posts.join(versions, "author_id", "left").withColumn("_past", F.try_element_at(valid, F.lit(1)))
     in_page = F.col("_user").isNotNull()
     of_user = ["_user.username", "_user.verified", "_user.public_metrics.followers_count",
                "_user.public_metrics.following_count"]
-    return found.select(
-        "page_id", "position", "tweet_id", "created_at", "author_id",
-        *[F.when(in_page, F.col(u)).otherwise(F.col(f"_past.{c}")).alias(c) for u, c in zip(of_user, ATTRIBUTES)],
-        F.when(in_page, "page").when(F.col("_past").isNotNull(), "history").otherwise("none").alias("author_source"),
-    )
+    keys = ["page_id", "position", "tweet_id", "created_at", "author_id"]
+    complete = posts.where(in_page).select(
+        *keys, *[F.col(u).alias(c) for u, c in zip(of_user, ATTRIBUTES)], F.lit("page").alias("author_source"))
+    found = versions_at(posts.where(~in_page).select(*keys), history)
+    return complete.unionByName(found.select(
+        *keys, *[F.col(f"version.{c}").alias(c) for c in ATTRIBUTES],
+        F.when(F.col("version").isNotNull(), "history").otherwise("none").alias("author_source")))
 
 
 def complete_collected_authors(spark: SparkSession, tables_dir: str) -> DataFrame:

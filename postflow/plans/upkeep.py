@@ -15,7 +15,7 @@ from postflow.plans.dimensions import (
     load_authors_literal,
     load_posts_exact,
     load_posts_literal,
-    seeded_warehouse,
+    growing_warehouse,
 )
 from postflow.plans.landing import totals_metrics, user_activity, user_posts
 from postflow.plans.pages import media_dim, place_dim
@@ -64,7 +64,7 @@ def losses(landing: DataFrame, posts: DataFrame, authors: DataFrame, lexicon: Da
 def refresh_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What one literal refresh of the stored dimensions leaves out of the hourly fact."""
     session(spark)
-    wh = seeded_warehouse(spark, tables_dir, AUTHORS, POSTS)
+    wh = growing_warehouse(spark, tables_dir, AUTHORS, POSTS)
     landing = table(spark, tables_dir, "landing_posts")
     load_authors_literal(wh, landing)
     load_posts_literal(wh, landing)

@@ -19,6 +19,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.database = database
+        self.earlier: dict[str, DataFrame] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -48,5 +49,15 @@ class Warehouse:
         append_into(df, qualified)
         return qualified
 
+    def adopt_rows(self, df: DataFrame, name: str, schema: StructType) -> str:
+        """Create table ``name`` for new rows and leave ``df``, which an earlier system stored, where it is.
+
+        :meth:`read` returns both.  For tables that only grow, this saves copying
+        what is there.
+        """
+        self.earlier[name] = df.select(*schema.fieldNames())
+        return self.ensure_table(name, schema)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.table(self.table(name))
+        rows = self.spark.read.table(self.table(name))
+        return self.earlier[name].unionByName(rows) if name in self.earlier else rows

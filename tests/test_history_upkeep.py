@@ -2,9 +2,10 @@
 
 import datetime as dt
 import json
+import random
 
 from postflow.operators.pages import latest_collected
-from postflow.plans.history import HISTORY, complete_authors, update_author_history
+from postflow.plans.history import HISTORY, complete_authors, update_author_history, versions_at
 from postflow.plans.refresh import import_landing
 from postflow.plans.upkeep import append_missing_posts, build_warehouse, losses, refresh_loss_report
 from postflow.plans.warehouse import Warehouse
@@ -68,6 +69,23 @@ def test_authors_come_from_the_page_or_else_the_version_valid_then(spark):
         (1, 5, None, "none"), (1, 6, None, "none"), (2, 1, "a of page 2", "page")]
 
 
+def test_events_find_the_last_version_before_them(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2023, 5, 1)
+    times = {a: sorted(rng.sample(range(24 * 9), n)) for a, n in (("a", 60), ("b", 3), ("c", 1))}
+    history = [(a, f"{a}{h}", True, h, 1, start + dt.timedelta(hours=h), None) for a, hours in times.items() for h in hours]
+    events = [(rng.choice(["a", "b", "c", "d", None]), start + dt.timedelta(minutes=30 * rng.randrange(-9, 500))) for _ in range(400)]
+    events += [("a", None), events[0]]
+    found = versions_at(
+        spark.createDataFrame([(i, *e) for i, e in enumerate(events)], "n int, author_id string, created_at timestamp"),
+        spark.createDataFrame(history, "author_id string, author_username string, verified boolean, author_followers_count int, "
+                              "author_following_count int, valid_from timestamp, valid_to timestamp")).collect()
+    want = {i: max((h for h in times.get(a, []) if t and start + dt.timedelta(hours=h) <= t), default=None)
+            for i, (a, t) in enumerate(events)}
+    assert len(found) == len(events)
+    assert {r.n: r.version and r.version.author_followers_count for r in found} == want
+
+
 def test_backfill_appends_the_latest_copy_of_missing_posts_once(spark):
     wh = Warehouse.create(spark)
     import_landing(landing(spark, LOAD_1), wh.path("landing"))
