@@ -1,8 +1,8 @@
 """The country lexicon and how texts are matched with it.
 
-The lexicon is a reference list of names (57 today).  Its names become part of
-the plan, as an array or one regular expression, so that every text is matched
-inside its row.
+The lexicon is a reference list of names (57 today).  The names of a short list
+become part of the plan, as an array or one regular expression, so that every
+text is matched inside its row.  Long lists are joined instead.
 """
 
 from __future__ import annotations
@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import tokens, whole_word_pattern
 
+#: Most names that become part of a plan.
+INLINE_NAMES = 1000
+
+
+def is_short(lexicon: DataFrame) -> bool:
+    """Whether the names can become part of a plan."""
+    return lexicon_names(lexicon).limit(INLINE_NAMES + 1).count() <= INLINE_NAMES
+
+
 def lexicon_names(lexicon: DataFrame) -> DataFrame:
     """Distinct lower-cased, non-NULL names, one column ``name``."""
     return lexicon.select(F.lower("name").alias("name")).where(F.col("name").isNotNull()).distinct()

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.lexicon import inline_names, literal_matches, whole_word_matches
+from postflow.functions.lexicon import inline_names, is_short, lexicon_names, literal_matches, whole_word_matches
+from postflow.functions.text import tokens
+from postflow.operators.names import names_in_texts
 from postflow.schemas import HOUR_KEY
 
 _GROUP = [*HOUR_KEY, "tweet_id", "text"]
@@ -26,12 +28,16 @@ def literal_mention_groups(post_dim: DataFrame, lexicon: DataFrame) -> DataFrame
     Columns: year, month, day, hour, tweet_id, text, countries (sorted,
     distinct), num_countries.
     """
-    matched = (
-        post_dim.select(*_GROUP)
-        .withColumn("countries", literal_matches(F.col("text"), inline_names(lexicon)))
-        .where(F.size("countries") > 0)
-        .dropDuplicates(_GROUP)
-    )
+    if is_short(lexicon):
+        matched = (
+            post_dim.select(*_GROUP)
+            .withColumn("countries", literal_matches(F.col("text"), inline_names(lexicon)))
+            .where(F.size("countries") > 0)
+            .dropDuplicates(_GROUP)
+        )
+    else:
+        found = post_dim.select(*_GROUP, F.explode(tokens(F.col("text"))).alias("name")).join(lexicon_names(lexicon), "name")
+        matched = found.groupBy(*_GROUP).agg(F.array_sort(F.collect_set("name")).alias("countries"))
     return matched.withColumn("num_countries", F.size("countries").cast("int"))
 
 
@@ -75,8 +81,10 @@ def top_countries_with_ties(counts: DataFrame) -> DataFrame:
 def exact_countries(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``countries``: distinct names mentioned as whole words, sorted.
 
-    NULL text gives an empty array.
+    NULL text gives an empty array.  Posts have one row per tweet_id.
     """
+    if not is_short(lexicon):
+        return names_in_texts(posts, lexicon_names(lexicon), "tweet_id").withColumnRenamed("found", "countries")
     found = whole_word_matches(F.col("text"), inline_names(lexicon))
     return posts.withColumn("countries", F.coalesce(found, F.array().cast("array<string>")))
 

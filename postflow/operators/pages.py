@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postflow.functions.records import encode_record
 from postflow.functions.text import contains_word
 from postflow.functions.time import format_wire_time, hour_key, parse_post_time
+from postflow.operators.names import names_in_texts
 from postflow.schemas import RECORD_FIELDS
 
 #: Columns of a flattened post record, in output order.
@@ -176,3 +177,30 @@ def collected_posts(pages: DataFrame) -> DataFrame:
     return posts.groupBy(F.col("post.id").alias("tweet_id")).agg(first.alias("_f")).select(
         "tweet_id", "_f.*"
     ).drop("page_id", "position")
+
+
+def gazetteer(pages: DataFrame) -> DataFrame:
+    """name and country: what every place in the pages is called, by its own name or its country's, in lower case."""
+    places = pages.select(F.explode("includes.places").alias("p")).select("p.name", "p.country").where(F.trim("country") != "")
+    return places.select(F.explode(F.array("name", "country")).alias("name"), "country").where(F.trim("name") != "").select(
+        F.lower("name").alias("name"), "country").distinct()
+
+
+def located_posts(pages: DataFrame) -> DataFrame:
+    """tweet_id, countries and source of every collected post id, from its first occurrence.
+
+    A post that is tagged with a place of its page has that place's country
+    (source ``place``).  Otherwise it has all countries of the places that its text
+    names (``text``), or none (``none``).
+    """
+    place = first_in_page(F.col("includes.places"), "id", F.col("post.geo.place_id"))
+    first = F.min(F.struct("page_id", "position", F.col("post.text").alias("text"), place.getField("country").alias("country")))
+    posts = page_posts(pages).where(F.col("post.id").isNotNull()).groupBy(F.col("post.id").alias("tweet_id")).agg(
+        first.alias("f")).select("tweet_id", "f.text", "f.country")
+    tagged = F.coalesce(F.trim("country") != "", F.lit(False))
+    names = gazetteer(pages)
+    found = names_in_texts(posts.where(~tagged).select("tweet_id", "text"), names.select("name").distinct(), "tweet_id")
+    countries = found.select("tweet_id", F.explode_outer("found").alias("name")).join(names, "name", "left").groupBy(
+        "tweet_id").agg(F.array_sort(F.collect_set("country")).alias("countries"))
+    return posts.where(tagged).select("tweet_id", F.array("country").alias("countries"), F.lit("place").alias("source")).unionByName(
+        countries.select("tweet_id", "countries", F.when(F.size("countries") > 0, "text").otherwise("none").alias("source")))
