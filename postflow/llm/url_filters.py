@@ -45,10 +45,24 @@ RULES = (
     Rule("org/fr/", "allow"),
 )
 
-#: Hosts that are blocked where no rule fits: advertising, adult, gambling, pharmacy and spam sites.
-BLOCKED_HOSTS = tuple(host + path for path in ("", "/**") for host in (
-    "*ads-track*", "*doubleclick*", "*adult*", "*porn*", "*casino*", "*free-bets*", "*cheap-pills*", "*spam-farm*",
-))
+#: Hosts with these parts are blocked where no rule fits: advertising, pornography, gambling, pharmacy and spam sites.
+#: A part lies between dots and hyphens, so "casino" fits www.my-casino.com but not casinos-of-history.org.
+BLOCKED_PARTS = (
+    "ads-track", "doubleclick", "porn", "xxx", "casino", "poker", "free-bets", "cheap-pills", "spam-farm",
+)
+
+
+def read_rules(table: DataFrame, most: int = 20_000) -> tuple[Rule, ...]:
+    """The rules in a table with ``rule`` and ``verdict`` (block or allow), such as a published list.
+
+    Rows that lack one of them or have another verdict are left out; a rule with both verdicts allows.
+    Every task simulates all rules, so a table of more than ``most`` is refused.
+    """
+    rows = table.where("rule <> '' AND verdict IN ('allow', 'block')").groupBy("rule").agg(F.min("verdict").alias("verdict"))
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most} rules")
+    return tuple(Rule(r["rule"], r["verdict"]) for r in sorted(found))
 
 
 class GlobAutomaton:
@@ -115,32 +129,35 @@ def path_of(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RULES,
-               blocked: tuple[str, ...] = BLOCKED_HOSTS) -> DataFrame:
+               blocked: tuple[str, ...] = BLOCKED_PARTS) -> DataFrame:
     """``pages`` with the columns host, path, rule and verdict (in place of columns of these names).
 
     The longest rule that fits decides.  Where none fits, ``rule`` is NULL and
-    the URL is blocked if a ``blocked`` pattern fits, else allowed.  A NULL URL
+    the URL is blocked if its host has a part in ``blocked``, else allowed.  A NULL URL
     or one without ``://`` has an empty host and path, which no rule fits, and
     is allowed: nothing speaks against it.
     """
     ranked = sorted(rules, key=lambda r: -len(r.text))
-    globs = [g for r in ranked for g in r.globs()] + list(blocked)
+    globs = [g for r in ranked for g in r.globs()]
+    parts = [f"**.{b.replace('-', '.')}.**" for b in blocked]
     names = np.array([r.text for r in ranked] + [None], object)
     verdicts = np.array([r.verdict for r in ranked] + ["allow"], object)
 
     @F.pandas_udf("rule string, verdict string")
-    def judged(canonical: pd.Series) -> pd.DataFrame:
-        found = GlobAutomaton(globs).match(pa.array(canonical, pa.large_string()))
+    def judged(host: pd.Series, path: pd.Series) -> pd.DataFrame:
+        found = GlobAutomaton(globs).match(pa.array(host + path, pa.large_string()))
+        spaced = "." + host.str.replace("-", ".") + "."
+        bad = GlobAutomaton(parts).match(pa.array(spaced, pa.large_string())).any(axis=1)
         n = len(ranked)
         fits = np.ones((len(found), n + 1), bool)
         fits[:, :n] = found[:, 0: 2 * n: 2] | found[:, 1: 2 * n: 2]
         best = fits.argmax(axis=1)
         verdict = verdicts[best]
-        verdict[(best == n) & found[:, 2 * n:].any(axis=1)] = "block"
+        verdict[(best == n) & bad] = "block"
         return pd.DataFrame({"rule": names[best], "verdict": verdict})
 
     located = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    verdict = judged(F.concat("host", "path"))
+    verdict = judged("host", "path")
     kept = [c for c in located.columns if c.lower() not in ("rule", "verdict", "_judged")]
     return located.select(*(F.col(f"`{c}`") for c in kept), verdict.alias("_judged")).select(
         *(F.col(f"`{c}`") for c in kept), "_judged.rule", "_judged.verdict")

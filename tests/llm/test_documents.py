@@ -173,6 +173,49 @@ def test_language_model_scores(spark):
     assert mixed[60] > mixed[70]
 
 
+def _plain_ppm(training, text, order=5):
+    """log10 of a text's probability under method C with exclusion, one byte after another."""
+    end = "\n"
+
+    def read(t):
+        return (" ".join((t or "").lower().split()) + end).encode()
+
+    seen = {}
+    for t in map(read, training):
+        padded = end.encode() * order + t
+        for i in range(order, len(padded)):
+            for k in range(order + 1):
+                seen.setdefault(padded[i - k: i], Counter())[padded[i]] += 1
+    total = 0.0
+    padded = end.encode() * order + read(text)
+    for i in range(order, len(padded)):
+        excluded = set()
+        for k in range(order, -1, -1):
+            counts = seen.get(padded[i - k: i])
+            if counts is None:
+                continue
+            left = {b: n for b, n in counts.items() if b not in excluded}
+            whole = sum(left.values()) + len(left)
+            if padded[i] in left:
+                total += math.log10(left[padded[i]] / whole)
+                break
+            if left:
+                total += math.log10(len(left) / whole)
+            excluded |= counts.keys()
+        else:
+            total -= math.log10(max(1, 256 - len(excluded)))
+    return total
+
+
+def test_language_model_equals_a_plain_one(spark):
+    rng = random.Random(21)
+    texts = ["".join(rng.choice("aab c\n") for _ in range(rng.randrange(30))) for _ in range(40)]
+    texts += ["abc é zz", None, "", "a" * 300, texts[0]]
+    got = {r.doc_id: r.score for r in score_texts(_docs(spark, list(enumerate(texts))), "doc_id < 25").collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == pytest.approx(_plain_ppm(texts[:25], text), abs=1e-4)
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     rng = random.Random(7)
     texts = [_text(rng, 120) for _ in range(30)]

@@ -14,7 +14,7 @@ from postflow.llm.passage_quality import learn as learn_quality, score_texts
 from postflow.llm.pieces import PieceCodec, default_model, encode_texts
 from postflow.llm.quality_rules import judge_texts
 from postflow.llm.token_counts import count_tokens
-from postflow.llm.url_filters import judge_urls
+from postflow.llm.url_filters import GlobAutomaton, judge_urls, read_rules
 
 ODD = [None, "", " ", "\n\n", "a", "  a b  ", "x" * 5000, "日本語 😀\t😀é", "▁▁a ▁b", "<s> </s> <0x0A>", "\x00\x01", "be " * 4000,
        "int a = f(b);\r\nreturn a;\r\n"]
@@ -103,6 +103,8 @@ def test_url_rules(spark):
         "https://my-casino.com/": ("my-casino.com", "/", None, "block"),
         "https://my-casino.com": ("my-casino.com", "", None, "block"),
         "https://my-casino.com?a=/b": ("my-casino.com", "", None, "block"),
+        "https://casinos-of-history.com/": ("casinos-of-history.com", "/", None, "allow"),
+        "https://m.free-bets.a.com/": ("m.free-bets.a.com", "/", None, "block"),
         "https://a.com/casino/": ("a.com", "/casino/", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "http://a.com/" + "y" * 3000: ("a.com", "/" + "y" * 3000, None, "allow"),
@@ -111,6 +113,30 @@ def test_url_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(df).collect()} == urls
 
 
+def test_thousands_of_globs_match_like_regular_expressions():
+    rng = random.Random(13)
+    letters = ["a", "b", "/", ".", "é"]
+    globs = ["".join(rng.choice([*letters, "*", "**", "?"]) for _ in range(rng.randrange(1, 9))) for _ in range(3000)]
+    texts = ["", *("".join(rng.choice(letters[:4]) for _ in range(rng.randrange(9))) for _ in range(300)), "aéb"]
+    found = GlobAutomaton(globs).match(pa.array(texts, pa.large_string()))
+    for i, glob in enumerate(globs):
+        # Runs of stars are one: it crosses slashes if any two of them do.
+        pattern = b"".join(
+            (b".*" if len(t) > 1 else b"[^/]*") if t[:1] == b"*" else b"[^/]" if t == b"?" else re.escape(t)
+            for t in re.findall(rb"\*+|[^*]", glob.encode()))
+        assert found[:, i].tolist() == [bool(re.fullmatch(pattern, t.encode(), re.S)) for t in texts], glob
+
+
+def test_rules_come_from_a_table(spark):
+    rows = [("net/", "block"), ("a.net/", "allow"), ("a.net/", "block"), ("org/", None), (None, "block"), ("com/", "other")]
+    rules = read_rules(spark.createDataFrame(rows, "rule string, verdict string"))
+    assert [(r.text, r.verdict) for r in rules] == [("a.net/", "allow"), ("net/", "block")]
+    with pytest.raises(ValueError):
+        read_rules(spark.createDataFrame(rows, "rule string, verdict string"), most=1)
+    urls = spark.createDataFrame([("http://a.net/",), ("http://b.net/",), ("http://b.org/",)], "url string")
+    assert [r.verdict for r in judge_urls(urls, rules=rules).collect()] == ["allow", "block", "allow"]
+
+
 def _prose(rng, words, n):
     return " ".join(rng.choice(words) for _ in range(n))
 
