@@ -8,7 +8,8 @@ byte positions are safe word boundaries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,45 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers are reused, and each would keep the most that any of its tasks
+    has taken.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def per_group(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``function``, giving memory back after every group."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        try:
+            return function(rows)
+        finally:
+            give_back_memory()
+
+    return run
+
+
+def per_pair(function: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The same for functions of two groups."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        try:
+            return function(left, right)
+        finally:
+            give_back_memory()
+
+    return run
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about ``max_bytes``; a longer text stands alone."""
+    give_back_memory()
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
         start = 0
@@ -35,6 +73,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    give_back_memory()
 
 
 def join_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

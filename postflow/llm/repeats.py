@@ -32,10 +32,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from postflow.llm.blocks import in_blocks, packed, split, unpack
-from postflow.llm.flat import chunks, gather_slices, join_texts, mix, running_sums, slice_hashes, window_hashes
+from postflow.llm.flat import (
+    chunks,
+    gather_slices,
+    join_texts,
+    mix,
+    per_group,
+    per_pair,
+    running_sums,
+    slice_hashes,
+    window_hashes,
+)
 from postflow.llm.session import prepare, table
 
 PART = 24
+BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 1 << 19
 PIECE_BYTES = 1 << 18  # arrays over a piece stay in a core's cache
 NO_ID = np.iinfo(np.int64).max
@@ -182,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     shorter than ``length`` stay whole.
     """
     prepare(docs.sparkSession)
-    blocks, buckets = in_blocks(docs, carry)
+    blocks, buckets = in_blocks(docs, carry, BLOCK_BYTES)
 
     def parts(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Pieces of a block in order: number of the first row, ids, bytes and offsets."""
@@ -333,15 +344,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
         return pa.concat_tables(out)
 
     by_block = blocks.groupBy("block")
-    answers = by_block.applyInArrow(ask, "block int, bucket int, which binary, mark binary").groupBy(
-        "bucket").applyInArrow(answer, "block int, bucket int, flags binary")
+    answers = by_block.applyInArrow(per_group(ask), "block int, bucket int, which binary, mark binary").groupBy(
+        "bucket").applyInArrow(per_group(answer), "block int, bucket int, flags binary")
     # One plan without a cut: the shuffle that deals out the texts serves all three readers.
     found = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        show, "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary, number binary"
-    ).groupBy("bucket").applyInArrow(compare, "block int, row binary, place binary, size binary")
+        per_pair(show), "block int, bucket int, row binary, place binary, size binary, owner binary, texts binary, number binary"
+    ).groupBy("bucket").applyInArrow(per_group(compare), "block int, row binary, place binary, size binary")
     carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
-        finish, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}")
+        per_pair(finish), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}")
 
 
 @F.pandas_udf(StringType())

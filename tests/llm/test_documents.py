@@ -10,7 +10,6 @@ import xxhash
 
 import corpus_pipeline
 from postflow.llm import repeats
-from postflow.llm.blocks import in_blocks
 from postflow.llm.decontamination import find_leaks
 from postflow.llm.ppm import score_texts
 from postflow.llm.repeats import remove_repeats
@@ -74,7 +73,7 @@ def _without_repeats(rows, length):
 
 @pytest.mark.parametrize("block_bytes", [4000, 1 << 24])
 def test_repeats_equal_brute_force_however_blocks_are_cut(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(repeats, "in_blocks", lambda docs, carry: in_blocks(docs, carry, block_bytes))
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
     rng = random.Random(5)
     passages = ["".join(rng.choice("ab é") for _ in range(rng.randrange(30, 160))) for _ in range(25)]
     passages += ["x" * 200, "be " * 80]
