@@ -68,3 +68,22 @@ def contains_word(text: Column, word: str) -> Column:
 def text_length(text: Column) -> Column:
     """Length in Unicode code points."""
     return F.length(text)
+
+
+#: A link: a web address at the text start or after whitespace, up to the next whitespace.
+LINK_PATTERN = r"(?<![^ \t\n\r])https?://[^ \t\n\r]+"
+
+
+def links(text: Column) -> Column:
+    """Links of the text as written, in order; repeats kept."""
+    return F.regexp_extract_all(text, F.lit(LINK_PATTERN), F.lit(0))
+
+
+def without_links(text: Column) -> Column:
+    """The text with its links taken out."""
+    return F.regexp_replace(text, LINK_PATTERN, "")
+
+
+def words(text: Column) -> Column:
+    """Longest runs of word characters in the lower-cased text, in order; repeats kept."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHAR}+"), F.lit(0))

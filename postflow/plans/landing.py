@@ -25,7 +25,9 @@ from postflow.config import new_run_dir
 from postflow.operators.dimensions import exact_author_dimension, exact_post_dimension, landing_post_hours
 from postflow.operators.facts import exact_hourly_fact
 from postflow.operators.hashtags import hashtag_posts, post_hashtags, top_per_group, trailing_hours
+from postflow.operators.links import link_spread as link_spread_op
 from postflow.operators.posts import author_hour_states, latest_post_versions
+from postflow.operators.topics import country_topics as country_topics_op
 from postflow.plans.common import session, table
 from postflow.sources.tables import read_if_exists
 from postflow.schemas import FACT_COLUMNS, HOUR_KEY
@@ -271,3 +273,15 @@ def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+def link_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shared link: who posted it first, how many followed, and how many at nearly the same time."""
+    session(spark)
+    return link_spread_op(_posts(spark, tables_dir))
+
+
+def country_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why a country is talked about: the words that set the posts naming it apart."""
+    session(spark)
+    return country_topics_op(_posts(spark, tables_dir), table(spark, tables_dir, "country_lexicon"))

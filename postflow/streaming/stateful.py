@@ -27,7 +27,7 @@ from postflow.schemas import AUTHOR_DIM_COLUMNS, HOUR_KEY, POST_DIM_COLUMNS
 from postflow.sources.tables import path_exists
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
@@ -35,7 +35,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
 SLOTS = 8
 
 
-def _store_best(rows: DataFrame, root: str, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+def store_best(rows: DataFrame, root: str, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Store a batch's best rows, and merge every level that is full now."""
     spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(f"{root}/level=0/slot={batch_id % SLOTS}")
@@ -47,7 +47,7 @@ def _store_best(rows: DataFrame, root: str, batch_id: int, reduce: Callable[[Dat
         reduce(full).select(*rows.columns).write.mode("overwrite").parquet(f"{root}/level={level}/slot={turn % SLOTS}")
 
 
-def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if available_now:
@@ -68,7 +68,7 @@ def dedupe_lines(lines: DataFrame, out_root: str, checkpoint: str, available_now
     first = first_of(lines, F.struct("line_id", "received_at"))
 
     def emit(updated: DataFrame, batch_id: int) -> None:
-        _store_best(updated, out_root, batch_id, lambda rows: first_of(rows, F.col("first")))
+        store_best(updated, out_root, batch_id, lambda rows: first_of(rows, F.col("first")))
 
     writer = first.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:
@@ -118,9 +118,9 @@ def hourly_line_counts(lines: DataFrame, counts_root: str, checkpoint: str, upda
         counts.repartition(*HOUR_KEY, part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *HOUR_KEY).parquet(counts_root)
         if updates_root is not None:
-            _totals(counts).write.mode("overwrite").parquet(_batch_dir(updates_root, batch_id))
+            _totals(counts).write.mode("overwrite").parquet(batch_dir(updates_root, batch_id))
 
-    return _for_each_batch(lines, merge, checkpoint, **kw)
+    return for_each_batch(lines, merge, checkpoint, **kw)
 
 
 def _totals(counts: DataFrame) -> DataFrame:
@@ -147,9 +147,9 @@ def _upsert(lines: DataFrame, table_root: str, checkpoint: str, valid: F.Column,
         return pick_greatest(rows, keys, order, HOUR_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _store_best(best(parse_lines(batch, keep=[]).where(valid)), table_root, batch_id, best)
+        store_best(best(parse_lines(batch, keep=[]).where(valid)), table_root, batch_id, best)
 
-    return _for_each_batch(lines, merge, checkpoint, **kw)
+    return for_each_batch(lines, merge, checkpoint, **kw)
 
 
 _AUTHOR_KEYS = ["author_id", *HOUR_KEY]
