@@ -5,8 +5,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from postflow.operators import dimensions as operators
 from postflow.operators.dimensions import exact_author_dimension, exact_post_dimension
 from postflow.operators.facts import exact_hourly_fact
+from postflow.plans import dimensions
 from postflow.plans.dimensions import load_authors_exact, load_authors_literal, load_posts_exact, load_posts_literal
 from postflow.plans.refresh import import_landing, run_exact_refresh
 from postflow.plans.warehouse import Warehouse
@@ -30,6 +32,24 @@ def test_incomplete_author_is_repaired_again_on_every_run(spark):
     assert wh.read("author_dimension").count() == 7
 
 
+def _snapshots(spark, n):
+    """Invented posts of one author without a username, each with another number of followers."""
+    t = dt.datetime(2023, 5, 1, 10)
+    return landing(spark, [(str(i), "Qatar", t, 1, 1, 1, "x", None, True, i, 1, 1) for i in range(n)])
+
+
+def test_copies_are_dealt_over_tasks_in_equal_shares(spark, monkeypatch):
+    monkeypatch.setattr(dimensions, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(operators, "PIECE_COPIES", 7)
+    wh = Warehouse.create(spark, "copies")
+    rows = _snapshots(spark, 100)
+    assert load_authors_literal(wh, rows).count() == 100
+    again = load_authors_literal(wh, rows)
+    assert {r["count"] for r in again.groupBy(*again.columns).count().collect()} == {100}
+    assert max(r["count"] for r in again.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    assert wh.read("author_dimension").count() == 10_100
+
+
 def test_two_versions_in_one_load(spark):
     rows = landing(spark, [post("9", 60, "a", True, 1, "t", likes=1), post("9", 60, "a", True, 1, "t", likes=5)])
     wh = Warehouse.create(spark, "versions")
