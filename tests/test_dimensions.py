@@ -10,7 +10,7 @@ from postflow.operators.dimensions import exact_author_dimension, exact_post_dim
 from postflow.operators.facts import exact_hourly_fact
 from postflow.plans import dimensions
 from postflow.plans.dimensions import load_authors_exact, load_authors_literal, load_posts_exact, load_posts_literal
-from postflow.plans.refresh import import_landing, run_exact_refresh
+from postflow.plans.refresh import continuous_literal_refresh, import_landing, run_exact_refresh
 from postflow.plans.warehouse import Warehouse
 from postflow.schemas import AUTHOR_DIM, POST_DIM
 from tests.compare import spark_rows
@@ -50,6 +50,18 @@ def test_copies_are_dealt_over_tasks_in_equal_shares(spark, monkeypatch):
     assert wh.read("author_dimension").count() == 10_100
 
 
+def test_repeated_literal_refreshes_store_equal_authors_once(spark):
+    wh = Warehouse.create(spark, "refreshes")
+    import_landing(_snapshots(spark, 200), wh.path("landing"))
+    spark.createDataFrame([("no post",)], "value string").write.text(wh.path("lines"))
+    fact = continuous_literal_refresh(spark, wh, wh.path("lines"), lexicon(spark), 0.1, lines_format="text").collect()
+    stored = spark.read.table(wh.table("author_dimension")).where("author_id = 'x'")
+    # Each of the three loads appends 200 snapshots, once for every row stored before.
+    assert stored.count() == 600
+    assert stored.agg(F.sum("copies")).first()[0] == 200 + 200 * 200 + 200 * 40_200
+    assert [(r.num_tweets, r.num_verified) for r in fact] == [(200, 200 * 8_080_200)]
+
+
 def test_two_versions_in_one_load(spark):
     rows = landing(spark, [post("9", 60, "a", True, 1, "t", likes=1), post("9", 60, "a", True, 1, "t", likes=5)])
     wh = Warehouse.create(spark, "versions")
