@@ -5,9 +5,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.plans import incremental
-from postflow.plans.common import reused
+from postflow.plans.common import reused, stored
 from postflow.plans.dimensions import load_authors_exact, load_posts_exact
 from postflow.plans.facts import write_literal_fact
 from postflow.plans.refresh import import_landing, run_exact_refresh
@@ -15,6 +16,7 @@ from postflow.plans.warehouse import Warehouse
 from postflow.schemas import AUTHOR_DIM, LANDING, POST_DIM
 from postflow.sources import compaction
 from postflow.sources.compaction import compact_landing, read_compacted, replaced_files
+from postflow.sources.sinks import size_output
 from postflow.streaming.landing import land_rows, run_to_end
 from tests.compare import spark_rows
 from tests.conftest import DATA_DIR
@@ -139,3 +141,21 @@ def test_a_compaction_that_dies_midway_loses_and_repeats_nothing(spark, small_fi
     assert glob.glob(f"{store}/rows/run=*") and spark_rows(read_compacted(spark, path, store)) == rows
     compact_landing(spark, path, store)
     assert spark_rows(read_compacted(spark, path, store)) == rows
+
+
+def test_a_stored_step_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert stored(spark.range(100).mapInArrow(note, "id long")).count() == 100
+    assert seen.value == 100
+
+
+def test_few_rows_for_many_folders_are_written_by_several_tasks(spark):
+    hours = spark.range(48).selectExpr("2023 year", "5 month", "int(1 + id / 24) day", "int(id % 24) hour", "id")
+    per_hour = hours.groupBy("year", "month", "day", "hour").count()
+    assert size_output(per_hour, files_per_partition=1).groupBy(F.spark_partition_id()).count().count() > 1
