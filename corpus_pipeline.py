@@ -59,8 +59,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id, n_tokens and token_ids (little-endian unsigned 32-bit integers) of every document."""
-    return encode_texts(docs, default_model(), decode=False)
+    """Every document's token_ids (little-endian unsigned 32-bit integers), n_tokens, and the text they decode to."""
+    return encode_texts(docs, default_model())
 
 
 STAGES = [

@@ -247,3 +247,9 @@ def test_pipeline_judges_rows_without_an_id_one_by_one(spark, tmp_path):
     assert left(corpus_pipeline.quality_rules) == sorted([(0, a), (0, b), (0, b), (0, c), (4, a)])
     assert left(corpus_pipeline.near_duplicates) == sorted([(0, b), (0, c), (0, "short"), (4, a)])
     assert left(corpus_pipeline.benchmark_leaks) == sorted([(0, a), (0, b), (0, b), (0, "short"), (4, a)])
+
+
+def test_pipeline_decodes_what_it_encodes(spark):
+    texts = ["one two", "", None, "a\rb  c é"]
+    got = corpus_pipeline.token_ids(spark, _docs(spark, list(enumerate(texts))), "").collect()
+    assert {r.doc_id: r.decoded for r in got} == {i: t or "" for i, t in enumerate(texts)}
